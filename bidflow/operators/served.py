@@ -20,7 +20,7 @@ from bidflow.schemas import MONEY
 
 SERVED_COLS = ["impression_id", "policy", "qid", "slot", "advertiser_id", "price", "served_at"]
 ACCOUNT = ["policy", "advertiser_id"]
-BILLING_ORDER = [F.col("qid"), F.col("slot"), F.col("impression_id")]
+BILLING_ORDER = ["qid", "slot", "impression_id"]
 # qid span of one scan block: bounds the rows one task scans for one account
 DEFAULT_QID_BLOCK = 1 << 20
 
@@ -40,7 +40,7 @@ def impression_counter(imps: DataFrame, qid_block: int = DEFAULT_QID_BLOCK) -> D
         imps,
         ACCOUNT,
         F.floor(F.col("qid") / qid_block),
-        BILLING_ORDER,
+        [F.col(c) for c in BILLING_ORDER],
         F.lit(1).cast("long"),
         "sum",
         "impression_no",
@@ -67,7 +67,7 @@ def charges(billed: DataFrame) -> DataFrame:
 def bill_served_ads(charged: DataFrame, qid_block: int = DEFAULT_QID_BLOCK) -> DataFrame:
     """Running balance after each impression: budget minus all charges so far."""
     d = blocked_running(
-        charged, ACCOUNT, F.floor(F.col("qid") / qid_block), BILLING_ORDER, F.col("charge"), "sum", "_spent"
+        charged, ACCOUNT, F.floor(F.col("qid") / qid_block), [F.col(c) for c in BILLING_ORDER], F.col("charge"), "sum", "_spent"
     )
     d = d.withColumn("balance", (F.col("budget") - F.col("_spent")).cast(MONEY)).drop("_spent")
     return d.withColumn("overdrawn", F.col("balance") < 0)
