@@ -9,7 +9,7 @@
   ``kind = 0`` rows, so it travels with its (market, policy) without a join;
 * the stream is hash-partitioned by (market, policy) and sorted within each
   partition by (market, policy, kind, qid, advertiser_id);
-* ``mapInPandas`` walks each partition in that order (``auction_pass``) and
+* ``mapInArrow`` walks each partition in that order (``auction_pass``) and
   emits one ledger row per ad shown.
 
 Different markets and different policies are independent, so they run in
@@ -72,11 +72,16 @@ def with_slots(policies: list[Policy], k_by_policy: dict[str, int] | None) -> li
 
 
 def _pass_input(cands: DataFrame, policies: list[Policy], opening_state: DataFrame | None) -> DataFrame:
+    """Rows of the ordered pass, all non-null int64 so Arrow hands the pass exact values.
+
+    ``policy`` is the policy's index; opening-state rows (kind 0) carry the
+    balance in ``bid_cents`` and the impression count in ``hits``.
+    """
     names = [p.name for p in policies]
     c = cands.select(
         "market",
-        F.explode(F.array(*[F.lit(n) for n in names])).alias("policy"),
-        F.lit(1).cast("int").alias("kind"),
+        F.explode(F.array(*[F.lit(i).cast("long") for i in range(len(names))])).alias("policy"),
+        F.lit(1).cast("long").alias("kind"),
         "qid",
         "advertiser_id",
         F.col("hits").cast("long").alias("hits"),
@@ -84,28 +89,26 @@ def _pass_input(cands: DataFrame, policies: list[Policy], opening_state: DataFra
         basis_points(F.col("ctc")).alias("ctc_bp"),
         to_cents(F.col("sum_bid")).alias("bid_cents"),
         to_cents(F.col("budget")).alias("budget_cents"),
-        F.lit(0).cast("long").alias("balance_cents"),
-        F.lit(0).cast("long").alias("impressions"),
+        (F.col("ctc").cast("double") * F.col("hits") / F.sqrt(F.col("keyword_count").cast("double"))).alias("weight"),
     )
     # balances never exceed the budget and only fall: such bids are never affordable
     c = c.filter(F.col("bid_cents") <= F.col("budget_cents"))
     if opening_state is None:
         return c
+    index = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
     s = opening_state.filter(F.col("policy").isin(names)).select(
         "market",
-        "policy",
-        F.lit(0).cast("int").alias("kind"),
+        index[F.col("policy")].cast("long").alias("policy"),
+        F.lit(0).cast("long").alias("kind"),
         F.lit(0).cast("long").alias("qid"),
         "advertiser_id",
-        F.lit(0).cast("long").alias("hits"),
+        F.col("impressions").cast("long").alias("hits"),
         F.lit(0).cast("long").alias("keyword_count"),
         basis_points(F.col("ctc")).alias("ctc_bp"),
-        F.lit(0).cast("long").alias("bid_cents"),
+        to_cents(F.col("balance")).alias("bid_cents"),
         to_cents(F.col("budget")).alias("budget_cents"),
-        to_cents(F.col("balance")).alias("balance_cents"),
-        F.col("impressions").cast("long").alias("impressions"),
+        F.lit(0.0).alias("weight"),
     )
-    # every column is non-null, so Arrow hands the pass exact int64 values
     return s.unionByName(c)
 
 
@@ -129,7 +132,7 @@ def allocate(
             *[F.lit(None).cast(t).alias(c) for c, t in _LEDGER_TYPES]
         ).limit(0)
     ship_code(spark)
-    settings = {p.name: (p.ranking, p.pricing, p.num_ads) for p in active}
+    settings = {i: (p.ranking, p.pricing, p.num_ads) for i, p in enumerate(active)}
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = _pass_input(cands, active, opening_state)
     rows = rows.repartition(n, "market", "policy").sortWithinPartitions(
@@ -139,9 +142,10 @@ def allocate(
     def run(batches):
         yield from AP.run_sorted_batches(batches, settings)
 
-    out = rows.mapInPandas(run, AP.OUTPUT_SCHEMA)
+    out = rows.mapInArrow(run, AP.OUTPUT_SCHEMA)
+    names = F.array(*[F.lit(p.name) for p in active])
     return out.select(
-        "policy",
+        F.element_at(names, (F.col("policy") + 1).cast("int")).alias("policy"),
         "market",
         "qid",
         "rank",

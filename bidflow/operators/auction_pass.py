@@ -16,13 +16,18 @@ For one search, using balances from before it:
 4. bill: the winner's impression number n rises by 1 and the impression is
    charged when 100 x ctc >= ((n - 1) mod 100) + 1.
 
+Columns move between Arrow and Python lists directly (``mapInArrow``), with
+no pandas layer, and a search whose rows straddle two Arrow batches is carried
+over to the next one.
+
 Scores are compared exactly.  The factor 1/sqrt(query_norm_sq) is common to a
-search and dropped.  With n = ctc_bp x hits x cents (an integer; cents of the
-bid for greedy and generalized, of the balance for balance ranking), greedy and
-balance rank by n^2 / keyword_count, compared as integers.  Generalized
-ranking multiplies sqrt(n^2 / keyword_count) by 1 - exp(-balance / budget);
-near ties of the floating-point scores are settled with exact rationals, or
-with 50-digit decimals when both factors differ.
+search and dropped, leaving weight = ctc x hits / sqrt(keyword_count) times
+the bid (greedy), the balance (balance) or the bid times
+1 - exp(-balance / budget) (generalized).  Floating-point scores order the
+candidates; near ties (relative gap under 1e-9) are settled exactly: with
+n = ctc_bp x hits x cents, greedy and balance compare n^2 / keyword_count as
+integers, and generalized compares rationals, or 50-digit decimals when both
+of its factors differ.
 """
 
 from __future__ import annotations
@@ -33,25 +38,24 @@ from decimal import Context, Decimal
 from fractions import Fraction
 from functools import cmp_to_key
 
-import pandas as pd
+import pyarrow as pa
 
-# Columns of the pass input and output (cents are whole cents, rates basis points).
+# Columns of the pass input (cents are whole cents, rates basis points).
 INPUT_COLUMNS = [
     "market",
-    "policy",
+    "policy",  # index of the policy in the settings
     "kind",  # 0 = opening account state, 1 = candidate
     "qid",
     "advertiser_id",
-    "hits",
+    "hits",  # opening impressions on kind-0 rows
     "keyword_count",
     "ctc_bp",
-    "bid_cents",
+    "bid_cents",  # opening balance on kind-0 rows
     "budget_cents",
-    "balance_cents",
-    "impressions",
 ]
+WEIGHT_COLUMN = "weight"  # ctc x hits / sqrt(keyword_count), a double
 OUTPUT_SCHEMA = (
-    "policy string, market bigint, qid bigint, rank int, advertiser_id bigint, "
+    "policy bigint, market bigint, qid bigint, rank int, advertiser_id bigint, "
     "balance_cents bigint, budget_cents bigint, impression_no bigint, charge_cents bigint"
 )
 OUTPUT_COLUMNS = [
@@ -70,31 +74,27 @@ _NEAR = 1e-9
 _CTX = Context(prec=50)
 
 
-class _Account:
-    __slots__ = ("balance", "impressions", "budget", "ctc_bp")
+def _hp_generalized(n: int, kc: int, bal: int, bud: int) -> Decimal:
+    root = _CTX.sqrt(_CTX.divide(Decimal(n * n), Decimal(kc)))
+    factor = _CTX.subtract(Decimal(1), _CTX.exp(_CTX.minus(_CTX.divide(Decimal(bal), Decimal(bud)))))
+    return _CTX.multiply(root, factor)
 
-    def __init__(self, balance: int, impressions: int, budget: int, ctc_bp: int):
-        self.balance = balance
-        self.impressions = impressions
-        self.budget = budget
-        self.ctc_bp = ctc_bp
 
+def exact_order(ranking: str, exact):
+    """A comparator of entries (neg_score, advertiser_id, j) using exact inputs.
 
-def _exact_cmp(ranking: str):
-    """Exact comparison of two eligible entries (larger score first, then lower id)."""
+    ``exact(j)`` returns (n, keyword_count, balance, budget) of entry j, where
+    n = ctc_bp x hits x cents (bid cents, or balance cents for balance ranking).
+    """
 
     def cmp(a, b) -> int:
-        # entries: (neg_float_score, advertiser_id, n, keyword_count, balance, budget)
-        _, aid_a, n_a, kc_a, bal_a, bud_a = a[:6]
-        _, aid_b, n_b, kc_b, bal_b, bud_b = b[:6]
+        n_a, kc_a, bal_a, bud_a = exact(a[2])
+        n_b, kc_b, bal_b, bud_b = exact(b[2])
         if ranking == "generalized":
             zero_a = n_a == 0 or bal_a == 0 or bud_a == 0
             zero_b = n_b == 0 or bal_b == 0 or bud_b == 0
             if zero_a or zero_b:
-                if zero_a and zero_b:
-                    diff = 0
-                else:
-                    diff = -1 if zero_a else 1
+                diff = 0 if (zero_a and zero_b) else (-1 if zero_a else 1)
             else:
                 r_a, r_b = Fraction(n_a * n_a, kc_a), Fraction(n_b * n_b, kc_b)
                 x_a, x_b = Fraction(bal_a, bud_a), Fraction(bal_b, bud_b)
@@ -111,180 +111,152 @@ def _exact_cmp(ranking: str):
             diff = (left > right) - (left < right)
         if diff:
             return -diff
-        return (aid_a > aid_b) - (aid_a < aid_b)
+        return (a[1] > b[1]) - (a[1] < b[1])
 
-    return cmp
+    return cmp_to_key(cmp)
 
 
-def _hp_generalized(n: int, kc: int, bal: int, bud: int) -> Decimal:
-    root = _CTX.sqrt(_CTX.divide(Decimal(n * n), Decimal(kc)))
-    factor = _CTX.subtract(Decimal(1), _CTX.exp(_CTX.minus(_CTX.divide(Decimal(bal), Decimal(bud)))))
-    return _CTX.multiply(root, factor)
-
-
-def rank_eligible(entries: list, ranking: str, k: int) -> list:
-    """Sort entries (neg_score, aid, n, kc, balance, budget) and return the top k, exactly."""
-    entries.sort(key=lambda e: (e[0], e[1]))
-    cmp = None
-    i, m = 0, len(entries)
-    while i < min(k, m):
+def rank_top(entries: list, k: int, ranking: str, exact) -> list:
+    """Top k of entries (neg_score, advertiser_id, j) by score desc, id asc, exactly."""
+    entries.sort()
+    m = len(entries)
+    lim = k if k < m else m
+    i = 0
+    while i < lim:
         j = i
-        while j + 1 < m and abs(entries[j + 1][0] - entries[j][0]) <= _NEAR * max(abs(entries[j][0]), 1e-300):
+        while j + 1 < m and entries[j + 1][0] - entries[j][0] <= _NEAR * abs(entries[j][0]):
             j += 1
         if j > i:
-            cmp = cmp or cmp_to_key(_exact_cmp(ranking))
-            entries[i : j + 1] = sorted(entries[i : j + 1], key=cmp)
+            entries[i : j + 1] = sorted(entries[i : j + 1], key=exact_order(ranking, exact))
         i = j + 1
-    return entries[:k]
+    return entries[:lim]
 
 
 class AuctionPass:
     """Stateful walker over sorted rows of possibly many (market, policy) groups."""
 
-    def __init__(self, settings: dict[str, tuple[str, str, int]]):
-        # settings: policy -> (ranking, pricing, k)
+    def __init__(self, settings: dict[int, tuple[str, str, int]]):
+        # settings: policy index -> (ranking, pricing, k)
         self.settings = settings
         self.group = None
-        self.accounts: dict[int, _Account] = {}
-        self.out: dict[str, list] = {c: [] for c in OUTPUT_COLUMNS}
-
-    def _start_group(self, market, policy) -> None:
-        self.group = (market, policy)
-        self.accounts = {}
-        self.ranking, self.pricing, self.k = self.settings[policy]
-
-    def _account(self, aid: int, budget: int, ctc_bp: int) -> _Account:
-        acct = self.accounts.get(aid)
-        if acct is None:
-            acct = _Account(budget, 0, budget, ctc_bp)
-            self.accounts[aid] = acct
-        return acct
-
-    def open_account(self, aid, budget, ctc_bp, balance, impressions) -> None:
-        self.accounts[aid] = _Account(balance, impressions, budget, ctc_bp)
-
-    def auction(self, market, policy, qid, rows) -> None:
-        """rows: list of (aid, hits, kc, ctc_bp, bid, budget) for one search."""
-        ranking, k = self.ranking, self.k
-        entries = []
-        bids = []
-        accts = {}
-        for aid, hits, kc, ctc_bp, bid, budget in rows:
-            acct = self._account(aid, budget, ctc_bp)
-            bal = acct.balance
-            if bid > bal:
-                continue
-            accts[aid] = (acct, bid)
-            bids.append(bid)
-            if ranking == "balance":
-                n = ctc_bp * hits * bal
-                s = float(n) / math.sqrt(kc)
-            else:
-                n = ctc_bp * hits * bid
-                s = float(n) / math.sqrt(kc)
-                if ranking == "generalized":
-                    s = s * (-math.expm1(-bal / budget)) if budget > 0 else 0.0
-            entries.append((-s, aid, n, kc, bal, budget))
-        if not entries:
-            return
-        winners = rank_eligible(entries, ranking, k)
-        second = self.pricing == "second"
-        if second:
-            ladder = sorted(set(bids))
-        out = self.out
-        for rank, e in enumerate(winners, 1):
-            aid = e[1]
-            acct, bid = accts[aid]
-            price = bid
-            if second:
-                pos = bisect_left(ladder, bid)
-                if pos > 0:
-                    price = ladder[pos - 1]
-            acct.impressions += 1
-            n_imp = acct.impressions
-            counter = (n_imp - 1) % 100 + 1
-            charge = price if acct.ctc_bp >= counter * 100 else 0
-            acct.balance -= charge
-            out["policy"].append(policy)
-            out["market"].append(market)
-            out["qid"].append(qid)
-            out["rank"].append(rank)
-            out["advertiser_id"].append(aid)
-            out["balance_cents"].append(acct.balance)
-            out["budget_cents"].append(acct.budget)
-            out["impression_no"].append(n_imp)
-            out["charge_cents"].append(charge)
-
-    def feed(self, pdf: pd.DataFrame) -> None:
-        """Process complete searches of a sorted frame."""
-        cols = {c: (pdf[c].tolist() if c == "policy" else pdf[c].astype("int64").tolist()) for c in INPUT_COLUMNS}
-        market, policy, kind, qid = cols["market"], cols["policy"], cols["kind"], cols["qid"]
-        aid, hits, kc, ctc = cols["advertiser_id"], cols["hits"], cols["keyword_count"], cols["ctc_bp"]
-        bid, budget, bal, imp = cols["bid_cents"], cols["budget_cents"], cols["balance_cents"], cols["impressions"]
-        n = len(market)
+        self.out: list[tuple] = []
+
+    def feed(self, col: dict[str, list], n: int) -> None:
+        """Process rows [0, n) of column lists holding complete searches."""
+        weight = col[WEIGHT_COLUMN]
+        market, policy, kind, qid = col["market"], col["policy"], col["kind"], col["qid"]
+        aid, hits, kc, ctc = col["advertiser_id"], col["hits"], col["keyword_count"], col["ctc_bp"]
+        bid, budget = col["bid_cents"], col["budget_cents"]
+        emit = self.out.append
+        expm1 = math.expm1
         i = 0
         while i < n:
             if self.group != (market[i], policy[i]):
-                self._start_group(market[i], policy[i])
+                self.group = (market[i], policy[i])
+                self.balance, self.imps, self.ctc = {}, {}, {}
+                self.ranking, self.pricing, self.k = self.settings[policy[i]]
+            balance, imps, ctcs = self.balance, self.imps, self.ctc
+            ranking, k = self.ranking, self.k
             if kind[i] == 0:
-                self.open_account(aid[i], budget[i], ctc[i], bal[i], imp[i])
+                balance[aid[i]] = bid[i]
+                imps[aid[i]] = hits[i]
+                ctcs[aid[i]] = ctc[i]
                 i += 1
                 continue
+            m, p, q = market[i], policy[i], qid[i]
             j = i
-            rows = []
-            key = (market[i], policy[i], qid[i])
-            while j < n and kind[j] == 1 and (market[j], policy[j], qid[j]) == key:
-                rows.append((aid[j], hits[j], kc[j], ctc[j], bid[j], budget[j]))
+            entries = []
+            bids = []
+            while j < n and qid[j] == q and policy[j] == p and market[j] == m and kind[j] == 1:
+                a = aid[j]
+                bal = balance.get(a)
+                if bal is None:
+                    bal = balance[a] = budget[j]
+                    imps[a] = 0
+                    ctcs[a] = ctc[j]
+                b = bid[j]
+                if b <= bal:
+                    if ranking == "greedy":
+                        s = weight[j] * b
+                    elif ranking == "balance":
+                        s = weight[j] * bal
+                    else:
+                        bud = budget[j]
+                        s = weight[j] * b * -expm1(-bal / bud) if bud > 0 else 0.0
+                    entries.append((-s, a, j))
+                    bids.append(b)
                 j += 1
-            self.auction(market[i], policy[i], qid[i], rows)
+            if entries:
+
+                def exact(r, _bal=balance):
+                    money = _bal[aid[r]] if ranking == "balance" else bid[r]
+                    return ctc[r] * hits[r] * money, kc[r], _bal[aid[r]], budget[r]
+
+                winners = rank_top(entries, k, ranking, exact)
+                ladder = sorted(set(bids)) if self.pricing == "second" else None
+                for rank, (_, a, r) in enumerate(winners, 1):
+                    price = bid[r]
+                    if ladder is not None:
+                        pos = bisect_left(ladder, price)
+                        if pos:
+                            price = ladder[pos - 1]
+                    n_imp = imps[a] + 1
+                    imps[a] = n_imp
+                    charge = price if ctcs[a] >= ((n_imp - 1) % 100 + 1) * 100 else 0
+                    bal_after = balance[a] - charge
+                    balance[a] = bal_after
+                    emit((p, m, q, rank, a, bal_after, budget[r], n_imp, charge))
             i = j
 
-    def drain(self) -> pd.DataFrame:
-        pdf = pd.DataFrame(self.out, columns=OUTPUT_COLUMNS)
-        self.out = {c: [] for c in OUTPUT_COLUMNS}
-        return pdf.astype(
-            {
-                "market": "int64",
-                "qid": "int64",
-                "rank": "int32",
-                "advertiser_id": "int64",
-                "balance_cents": "int64",
-                "budget_cents": "int64",
-                "impression_no": "int64",
-                "charge_cents": "int64",
-            }
-        )
+    def drain(self) -> pa.RecordBatch:
+        rows = self.out
+        self.out = []
+        return _records(rows, OUTPUT_COLUMNS, [pa.int64(), pa.int64(), pa.int64(), pa.int32()] + [pa.int64()] * 5)
 
 
-def run_sorted_batches(batches, settings):
-    """mapInPandas body: batches are sorted by (market, policy, kind, qid, advertiser_id).
+def _records(rows: list[tuple], names: list[str], types: list) -> pa.RecordBatch:
+    cols = list(zip(*rows)) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(cols, types)], names=names)
+
 
-    A search whose rows straddle two batches is held back until the next one.
+def _lists(rb: pa.RecordBatch) -> dict[str, list]:
+    return {name: rb.column(i).to_numpy(zero_copy_only=False).tolist() for i, name in enumerate(rb.schema.names)}
+
+
+def sorted_searches(batches, keys: list[str]):
+    """Yield (columns, n) so that rows [0, n) hold only complete searches.
+
+    ``batches`` are Arrow record batches sorted by ``keys`` (then anything);
+    rows of the last key of a batch are carried into the next batch.
     """
-    walker = AuctionPass(settings)
-    pending = None
-    for pdf in batches:
-        if pending is not None and len(pending):
-            pdf = pd.concat([pending, pdf], ignore_index=True)
-        if not len(pdf):
+    carry = None
+    for rb in batches:
+        if rb.num_rows == 0:
             continue
-        last = pdf.iloc[-1]
-        tail = (pdf["market"] == last["market"]) & (pdf["policy"] == last["policy"]) & (pdf["qid"] == last["qid"]) & (
-            pdf["kind"] == last["kind"]
-        )
-        # rows of the last search form a contiguous tail of the sorted frame
-        cut = len(pdf) - int(tail.sum())
-        pending = pdf.iloc[cut:]
+        cols = _lists(rb)
+        if carry is not None:
+            cols = {c: carry[c] + cols[c] for c in cols}
+        n = len(cols[keys[0]])
+        key_cols = [cols[k] for k in keys]
+        last = tuple(c[n - 1] for c in key_cols)
+        cut = n - 1
+        while cut > 0 and tuple(c[cut - 1] for c in key_cols) == last:
+            cut -= 1
+        carry = {c: v[cut:] for c, v in cols.items()}
         if cut:
-            walker.feed(pdf.iloc[:cut])
-            out = walker.drain()
-            if len(out):
-                yield out
-    if pending is not None and len(pending):
-        walker.feed(pending)
-    out = walker.drain()
-    if len(out):
-        yield out
+            yield cols, cut
+    if carry is not None and carry[keys[0]]:
+        yield carry, len(carry[keys[0]])
+
+
+def run_sorted_batches(batches, settings):
+    """mapInArrow body: batches sorted by (market, policy, kind, qid, advertiser_id)."""
+    walker = AuctionPass(settings)
+    for cols, n in sorted_searches(batches, ["market", "policy", "kind", "qid"]):
+        walker.feed(cols, n)
+        out = walker.drain()
+        if out.num_rows:
+            yield out
 
 
 # ----------------------------------------------------------------- opening ranking
@@ -298,65 +270,50 @@ OPENING_INPUT_COLUMNS = [
     "ctc_bp",
     "bid_cents",
     "budget_cents",
-    "greedy_score",
-    "balance_score",
-    "generalized_score",
 ]
+OPENING_SCORE_COLUMNS = ["weight", "greedy_score", "balance_score", "generalized_score"]
 OPENING_OUTPUT_SCHEMA = (
     "ranking string, qid bigint, rank int, market bigint, advertiser_id bigint, bid_cents bigint, score double"
 )
+_DISCOUNT_AT_FULL_BUDGET = -math.expm1(-1.0)
 
 
 def opening_top_k_batches(batches, k: int):
-    """mapInPandas body: eligible candidates sorted by qid; top k per ranking rule at opening budgets."""
-    pending = None
-    for pdf in batches:
-        if pending is not None and len(pending):
-            pdf = pd.concat([pending, pdf], ignore_index=True)
-        if not len(pdf):
-            continue
-        last_qid = pdf["qid"].iloc[-1]
-        cut = len(pdf) - int((pdf["qid"] == last_qid).sum())
-        pending = pdf.iloc[cut:]
-        if cut:
-            yield _opening_rank(pdf.iloc[:cut], k)
-    if pending is not None and len(pending):
-        yield _opening_rank(pending, k)
+    """mapInArrow body: eligible candidates sorted by qid; top k per ranking rule at opening budgets."""
+    for cols, n in sorted_searches(batches, ["qid"]):
+        yield _opening_rank(cols, n, k)
 
 
-def _opening_rank(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    cols = {c: pdf[c].tolist() for c in OPENING_INPUT_COLUMNS}
-    out = {c: [] for c in ("ranking", "qid", "rank", "market", "advertiser_id", "bid_cents", "score")}
-    n = len(cols["qid"])
+def _opening_rank(col: dict[str, list], n: int, k: int) -> pa.RecordBatch:
+    sc = col
+    qid, aid, hits, kc, ctc = col["qid"], col["advertiser_id"], col["hits"], col["keyword_count"], col["ctc_bp"]
+    bid, budget, weight = col["bid_cents"], col["budget_cents"], sc["weight"]
+    out = []
     i = 0
     while i < n:
         j = i
-        while j < n and cols["qid"][j] == cols["qid"][i]:
+        while j < n and qid[j] == qid[i]:
             j += 1
         for ranking in ("greedy", "balance", "generalized"):
             entries = []
             for r in range(i, j):
-                hits, kc, ctc, bid, bud = (
-                    cols["hits"][r],
-                    cols["keyword_count"][r],
-                    cols["ctc_bp"][r],
-                    cols["bid_cents"][r],
-                    cols["budget_cents"][r],
-                )
-                m = ctc * hits * (bud if ranking == "balance" else bid)
-                s = float(m) / math.sqrt(kc)
-                if ranking == "generalized":
-                    s = s * (-math.expm1(-1.0)) if bud > 0 else 0.0
-                entries.append((-s, cols["advertiser_id"][r], m, kc, bud, bud, r))
-            top = rank_eligible([e[:6] + (e[6],) for e in entries], ranking, k)
-            for rank, e in enumerate(top, 1):
-                r = e[6]
-                out["ranking"].append(ranking)
-                out["qid"].append(cols["qid"][r])
-                out["rank"].append(rank)
-                out["market"].append(cols["market"][r])
-                out["advertiser_id"].append(cols["advertiser_id"][r])
-                out["bid_cents"].append(cols["bid_cents"][r])
-                out["score"].append(cols[f"{ranking}_score"][r])
+                if ranking == "greedy":
+                    s = weight[r] * bid[r]
+                elif ranking == "balance":
+                    s = weight[r] * budget[r]
+                else:
+                    s = weight[r] * bid[r] * _DISCOUNT_AT_FULL_BUDGET if budget[r] > 0 else 0.0
+                entries.append((-s, aid[r], r))
+
+            def exact(r, _ranking=ranking):
+                money = budget[r] if _ranking == "balance" else bid[r]
+                return ctc[r] * hits[r] * money, kc[r], budget[r], budget[r]
+
+            for rank, (_, a, r) in enumerate(rank_top(entries, k, ranking, exact), 1):
+                out.append((ranking, qid[r], rank, col["market"][r], a, bid[r], sc[f"{ranking}_score"][r]))
         i = j
-    return pd.DataFrame(out).astype({"qid": "int64", "rank": "int32", "market": "int64", "advertiser_id": "int64", "bid_cents": "int64", "score": "float64"})
+    return _records(
+        out,
+        ["ranking", "qid", "rank", "market", "advertiser_id", "bid_cents", "score"],
+        [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64()],
+    )

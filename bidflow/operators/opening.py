@@ -92,6 +92,7 @@ def opening_top_k(cands: DataFrame, k: int = 5) -> DataFrame:
         basis_points(F.col("ctc")).alias("ctc_bp"),
         to_cents(F.col("sum_bid")).alias("bid_cents"),
         to_cents(F.col("budget")).alias("budget_cents"),
+        (F.col("ctc").cast("double") * F.col("hits") / F.sqrt(F.col("keyword_count").cast("double"))).alias("weight"),
         "greedy_score",
         "balance_score",
         "generalized_score",
@@ -102,7 +103,7 @@ def opening_top_k(cands: DataFrame, k: int = 5) -> DataFrame:
     def run(batches):
         yield from AP.opening_top_k_batches(batches, k)
 
-    out = rows.mapInPandas(run, AP.OPENING_OUTPUT_SCHEMA)
+    out = rows.mapInArrow(run, AP.OPENING_OUTPUT_SCHEMA)
     return out.select(
         "ranking", "qid", "rank", "market", "advertiser_id", from_cents(F.col("bid_cents")).alias("sum_bid"), "score"
     )

@@ -98,11 +98,9 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, k_by_policy: dic
     ):
         sinks.write_parquet(classified.filter(F.col("status") != "valid"), f"{out_dir}/rejects/{feed}")
     policies = A.with_slots(ctx.policies, k_by_policy)
-    ledger = ctx.ledger(policies)
-    sinks.write_parquet(ledger, f"{out_dir}/ledger", partition_by=["policy"])
+    sinks.write_parquet(A.allocate(ctx.candidates, policies), f"{out_dir}/ledger", partition_by=["policy"])
     ledger = spark.read.parquet(f"{out_dir}/ledger").select(*LEDGER_COLUMNS)
-    lines = sinks.number_lines(sinks.export_lines(ledger, {p.name: p.output_no for p in policies}))
-    sinks.write_policy_files(lines, f"{out_dir}/export")
+    sinks.write_policy_files(sinks.export_lines(ledger, {p.name: p.output_no for p in policies}), f"{out_dir}/export")
     sinks.write_parquet(A.closing_state(ledger, ctx.valid_adv, policies), f"{out_dir}/closing_state")
     mark_published(spark, out_dir)
     return ledger

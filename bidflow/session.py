@@ -46,10 +46,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     root = checkpoint_root(spark)
-    path = f"{root}/bidflow/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/bidflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def local_session(app: str = "bidflow", cores: int | str = "*", partitions: int = 8) -> SparkSession:

@@ -70,7 +70,12 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return d.select("policy", "output_no", F.col("line_no").cast("long"), "line", "qid", "rank")
 
 
-def write_policy_files(numbered: DataFrame, out_dir: str) -> None:
-    """Overwrite one headerless text output per policy, named by output_no, lines in order."""
-    d = numbered.repartitionByRange("output_no", "line_no").sortWithinPartitions("output_no", "line_no")
+def write_policy_files(lines: DataFrame, out_dir: str) -> None:
+    """Overwrite one headerless text output per policy (folder ``output_no=<n>``).
+
+    Lines are range-partitioned and sorted by (output_no, qid, rank), so the
+    part files of a folder, taken in name order, hold the lines in order and
+    no single task writes a whole policy.
+    """
+    d = lines.repartitionByRange("output_no", "qid", "rank").sortWithinPartitions("output_no", "qid", "rank")
     d.select("output_no", "line").write.mode("overwrite").partitionBy("output_no").text(out_dir)
