@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidflow.operators import arrivals as AR
 from bidflow.operators import matching as M
 from bidflow.operators import search_log as SL
 from bidflow.plans.context import AuctionData
@@ -92,3 +93,9 @@ def candidate_fanout_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = AuctionData(spark, data_dir)
     return SL.token_vocabulary(ctx.tokens, ctx.valid_kw)
+
+
+def stream_late_query_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows the streaming auction refuses, over the whole log in stored order:
+    over-long searches and ids at or below their market's high-water mark."""
+    return AR.late_query_rejects(AR.gate_arrivals(AuctionData(spark, data_dir).feeds.search_queries))
