@@ -37,6 +37,15 @@ def cycle_counter(impression_no: Column) -> Column:
 
 
 def money_text(money: Column) -> Column:
-    """Money as text without trailing zeros or a bare point: 1.50 -> 1.5, 3.00 -> 3."""
+    """Money as text without trailing zeros or a bare point: 1.50 -> 1.5, 3.00 -> 3.
+
+    DECIMAL(18,2) text always ends in two decimals, so dropping ".00" or one
+    trailing "0" is enough (no regular expression per row).
+    """
     txt = money.cast("string")
-    return F.regexp_replace(F.regexp_replace(txt, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    n = F.length(txt)
+    return (
+        F.when(txt.endswith(".00"), F.substring(txt, F.lit(1), n - 3))
+        .when(txt.endswith("0"), F.substring(txt, F.lit(1), n - 1))
+        .otherwise(txt)
+    )

@@ -15,7 +15,7 @@ partitions of the search side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidflow.functions import scores as S
@@ -82,12 +82,11 @@ def search_tokens(terms_df: DataFrame) -> DataFrame:
 def keyword_side(valid_kw: DataFrame) -> DataFrame:
     """Valid bids with their advertiser's keyword_count, budget and ctc.
 
-    keyword_count is a window over the advertiser, which reuses the
-    partitioning of the join that validated the bids.
+    keyword_count is a partial aggregate per advertiser joined back, so an
+    advertiser with a huge keyword list is split by the join's skew handling.
     """
-    return valid_kw.withColumn(
-        "keyword_count", F.count(F.lit(1)).over(Window.partitionBy("advertiser_id")).cast("long")
-    )
+    counts = valid_kw.groupBy("advertiser_id").agg(F.count(F.lit(1)).cast("long").alias("keyword_count"))
+    return valid_kw.join(counts, "advertiser_id")
 
 
 def keyword_counts(valid_kw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidflow.functions.text import MAX_KEYWORD_CHARS, MAX_QUERY_CHARS
@@ -39,8 +39,16 @@ def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _variants(key: list[str]) -> Column:
-    return F.count(F.lit(1)).over(Window.partitionBy(*key))
+def with_variants(distinct: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``_variants``: how many distinct rows share the row's key.
+
+    A partial aggregate per key joined back on the key (null-safe), so a key
+    with very many variants is split by the join's skew handling instead of
+    landing in one window partition.
+    """
+    counts = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("_variants"))
+    cond = reduce(lambda a, b: a & b, [distinct[k].eqNullSafe(counts[k]) for k in key])
+    return distinct.join(counts, cond).select(distinct["*"], counts["_variants"])
 
 
 def uniform_keys(df: DataFrame, key: list[str], values: list[str]) -> DataFrame:
@@ -76,8 +84,7 @@ def _advertiser_rules() -> list[tuple[Column, str]]:
 def validate_advertisers(advertisers: DataFrame) -> DataFrame:
     """Classify distinct advertiser rows: duplicate_key, null_budget, null_ctc,
     negative_budget, ctc_out_of_range or valid.  Budget 0 and ctc 0 or 1 are valid."""
-    d = distinct_rows(advertisers.select(*ADVERTISER_COLS), ADVERTISER_COLS)
-    d = d.withColumn("_variants", _variants(["advertiser_id"]))
+    d = with_variants(distinct_rows(advertisers.select(*ADVERTISER_COLS), ADVERTISER_COLS), ["advertiser_id"])
     status = _status([(F.col("_variants") > 1, "duplicate_key")] + _advertiser_rules())
     return d.select(*ADVERTISER_COLS, "copies", status.alias("status"))
 
@@ -108,8 +115,7 @@ def _with_advertiser_flag(df: DataFrame, valid_adv: DataFrame) -> DataFrame:
 def validate_keywords(keywords: DataFrame, valid_adv: DataFrame) -> DataFrame:
     """Classify distinct keyword rows: null_keyword, duplicate_key, null_bid,
     negative_bid, keyword_too_long, orphan (advertiser not valid) or valid."""
-    d = distinct_rows(keywords.select(*KEYWORD_COLS), KEYWORD_COLS)
-    d = d.withColumn("_variants", _variants(["advertiser_id", "keyword"]))
+    d = with_variants(distinct_rows(keywords.select(*KEYWORD_COLS), KEYWORD_COLS), ["advertiser_id", "keyword"])
     d = _with_advertiser_flag(d, valid_adv)
     status = _status(
         [(F.col("keyword").isNull(), "null_keyword"), (F.col("_variants") > 1, "duplicate_key")]
@@ -138,8 +144,7 @@ def valid_keywords(keywords: DataFrame, valid_adv: DataFrame) -> DataFrame:
 def validate_search_queries(search_queries: DataFrame) -> DataFrame:
     """Classify distinct search-log rows: duplicate_key (qid in two or more
     distinct rows), query_too_long (over 400 code points) or valid."""
-    d = distinct_rows(search_queries.select(*QUERY_COLS), QUERY_COLS)
-    d = d.withColumn("_variants", _variants(["qid"]))
+    d = with_variants(distinct_rows(search_queries.select(*QUERY_COLS), QUERY_COLS), ["qid"])
     status = _status(
         [
             (F.col("_variants") > 1, "duplicate_key"),

@@ -109,3 +109,28 @@ def test_second_price_worked_case(golden):
     policies = [A.Policy("greedy_second", "greedy", "second", 2, 2)]
     led = {(r["qid"], r["rank"]): r for r in A.allocate(cands, policies).collect()}
     assert led[(1, 2)]["advertiser_id"] == 2 and led[(1, 2)]["charge"] == D("0.60")
+
+
+def test_first_export_line(spark, golden):
+    """Money is written without trailing zeros; fields joined by ', ' with a trailing space."""
+    from pyspark.sql import functions as F
+
+    from bidflow.sources import sinks
+
+    _, cands = golden
+    policies = [A.Policy("greedy_first", "greedy", "first", 2, 1)]
+    lines = sinks.number_lines(sinks.export_lines(A.allocate(cands, policies), {"greedy_first": 1}))
+    first = lines.filter(F.col("line_no") == 1).collect()[0]
+    assert first["line"] == "1, 1, 1, 1.5, 3 "
+    assert first["output_no"] == 1
+    assert [r["line_no"] for r in lines.orderBy("qid", "rank").collect()] == list(range(1, lines.count() + 1))
+
+
+def test_money_text(spark):
+    from pyspark.sql import functions as F
+
+    from bidflow.functions.money import money_text
+
+    vals = ["1.50", "3.00", "0.00", "10.00", "12.34", "-0.50", "100.10"]
+    df = spark.createDataFrame([(v,) for v in vals], "x string").select(F.col("x").cast("decimal(18,2)").alias("m"))
+    assert [r[0] for r in df.select(money_text(F.col("m"))).collect()] == ["1.5", "3", "0", "10", "12.34", "-0.5", "100.1"]
