@@ -26,8 +26,8 @@ the bid (greedy), the balance (balance) or the bid times
 1 - exp(-balance / budget) (generalized).  Floating-point scores order the
 candidates; near ties (relative gap under 1e-9) are settled exactly: with
 n = ctc_bp x hits x cents, greedy and balance compare n^2 / keyword_count as
-integers, and generalized compares rationals, or 50-digit decimals when both
-of its factors differ.
+integers, and generalized compares its two factors by cross-multiplication,
+or 50-digit decimals when both factors differ.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from decimal import Context, Decimal
-from fractions import Fraction
 from functools import cmp_to_key
 
 import pyarrow as pa
@@ -90,24 +89,24 @@ def exact_order(ranking: str, exact):
     def cmp(a, b) -> int:
         n_a, kc_a, bal_a, bud_a = exact(a[2])
         n_b, kc_b, bal_b, bud_b = exact(b[2])
+        # n^2 / keyword_count compared by cross-multiplication (exact integers)
+        left, right = n_a * n_a * kc_b, n_b * n_b * kc_a
         if ranking == "generalized":
             zero_a = n_a == 0 or bal_a == 0 or bud_a == 0
             zero_b = n_b == 0 or bal_b == 0 or bud_b == 0
             if zero_a or zero_b:
                 diff = 0 if (zero_a and zero_b) else (-1 if zero_a else 1)
             else:
-                r_a, r_b = Fraction(n_a * n_a, kc_a), Fraction(n_b * n_b, kc_b)
-                x_a, x_b = Fraction(bal_a, bud_a), Fraction(bal_b, bud_b)
-                if x_a == x_b:
-                    diff = (r_a > r_b) - (r_a < r_b)
-                elif r_a == r_b:
-                    diff = (x_a > x_b) - (x_a < x_b)
+                x_left, x_right = bal_a * bud_b, bal_b * bud_a
+                if x_left == x_right:
+                    diff = (left > right) - (left < right)
+                elif left == right:
+                    diff = (x_left > x_right) - (x_left < x_right)
                 else:
                     s_a = _hp_generalized(n_a, kc_a, bal_a, bud_a)
                     s_b = _hp_generalized(n_b, kc_b, bal_b, bud_b)
                     diff = (s_a > s_b) - (s_a < s_b)
         else:
-            left, right = n_a * n_a * kc_b, n_b * n_b * kc_a
             diff = (left > right) - (left < right)
         if diff:
             return -diff
