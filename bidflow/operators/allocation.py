@@ -222,3 +222,62 @@ def closing_state(ledger: DataFrame, valid_adv: DataFrame, policies: list[Policy
         spent.alias("spent"),
         "last_qid",
     )
+
+
+def merge_accounts(accounts: DataFrame | None, ledger: DataFrame) -> DataFrame:
+    """Saved accounts (policy, advertiser_id, balance, impressions) updated by a ledger:
+    accounts shown take the balance of their last row and add their rows to the count."""
+    last = ledger.groupBy("policy", "advertiser_id").agg(
+        F.max_by("balance", "qid").alias("_bal"), F.count(F.lit(1)).alias("_rows")
+    )
+    if accounts is None:
+        return last.select("policy", "advertiser_id", F.col("_bal").alias("balance"), F.col("_rows").cast("long").alias("impressions"))
+    d = accounts.select("policy", "advertiser_id", "balance", "impressions").join(last, ["policy", "advertiser_id"], "full")
+    return d.select(
+        "policy",
+        "advertiser_id",
+        F.coalesce("_bal", "balance").alias("balance"),
+        (F.coalesce("impressions", F.lit(0)) + F.coalesce("_rows", F.lit(0))).cast("long").alias("impressions"),
+    )
+
+
+def allocate_in_blocks(
+    cands: DataFrame,
+    policies: list[Policy],
+    valid_adv: DataFrame,
+    work_dir: str,
+    qid_block: int,
+    opening_accounts_df: DataFrame | None = None,
+) -> DataFrame:
+    """The same ledger as ``allocate``, computed one block of ``qid_block`` ids at a time.
+
+    Each block runs the ordered pass from the accounts left by the blocks
+    before it, and only the accounts that appear in the block are sent to it,
+    so a task's memory is bounded by the accounts active in one block rather
+    than by a whole market.  Candidates are written once partitioned by
+    block (later reads prune to one block); each block's ledger and the
+    merged accounts are written under ``work_dir`` before the next block
+    starts, which also cuts the lineage.
+    """
+    spark = cands.sparkSession
+    blocked = cands.withColumn("_block", F.floor(F.col("qid") / qid_block).cast("long"))
+    blocked.write.mode("overwrite").partitionBy("_block").parquet(f"{work_dir}/candidates")
+    stored = spark.read.parquet(f"{work_dir}/candidates")
+    blocks = sorted(r["_block"] for r in stored.select("_block").distinct().collect())  # one row per block
+    accounts = None
+    if opening_accounts_df is not None:
+        accounts = opening_accounts_df.select("policy", "advertiser_id", "balance", "impressions")
+    for i, b in enumerate(blocks):
+        block = stored.filter(F.col("_block") == b).drop("_block")
+        opening = None
+        if accounts is not None:
+            active = block.select("advertiser_id").distinct()
+            opening = opening_accounts(accounts.join(active, "advertiser_id", "left_semi"), valid_adv)
+        led = allocate(block, policies, opening_state=opening)
+        led.write.mode("overwrite").parquet(f"{work_dir}/ledger/_block={b}")
+        led = spark.read.parquet(f"{work_dir}/ledger/_block={b}")
+        merge_accounts(accounts, led).write.mode("overwrite").parquet(f"{work_dir}/accounts/v={i}")
+        accounts = spark.read.parquet(f"{work_dir}/accounts/v={i}")
+    if not blocks:
+        return allocate(cands.limit(0), policies)
+    return spark.read.parquet(f"{work_dir}/ledger").drop("_block").select(*LEDGER_COLUMNS)

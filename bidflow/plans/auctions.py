@@ -82,13 +82,21 @@ def allocate_generalized_second(spark: SparkSession, data_dir: str) -> DataFrame
     return allocate_policy(spark, data_dir, "generalized_second")
 
 
-def run_batch(spark: SparkSession, data_dir: str, out_dir: str, k_by_policy: dict[str, int] | None = None) -> DataFrame:
+def run_batch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    k_by_policy: dict[str, int] | None = None,
+    qid_block: int | None = None,
+) -> DataFrame:
     """The whole batch job into ``out_dir``.
 
     Writes rejected rows of the three feeds (``rejects/<feed>``), the ledger
     partitioned by policy (``ledger``), one text export per policy
     (``export/output_no=<n>``) and the closing state (``closing_state``);
-    the ``_PUBLISHED`` marker is written last.
+    the ``_PUBLISHED`` marker is written last.  With ``qid_block``, the log is
+    auctioned in blocks of that many ids, carrying account state between them
+    (bounded memory per task for very large markets); the ledger is the same.
     """
     ctx = AuctionData(spark, data_dir)
     for feed, classified in (
@@ -98,7 +106,11 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, k_by_policy: dic
     ):
         sinks.write_parquet(classified.filter(F.col("status") != "valid"), f"{out_dir}/rejects/{feed}")
     policies = A.with_slots(ctx.policies, k_by_policy)
-    sinks.write_parquet(A.allocate(ctx.candidates, policies), f"{out_dir}/ledger", partition_by=["policy"])
+    if qid_block:
+        ledger = A.allocate_in_blocks(ctx.candidates, policies, ctx.valid_adv, f"{out_dir}/_work", qid_block)
+    else:
+        ledger = A.allocate(ctx.candidates, policies)
+    sinks.write_parquet(ledger, f"{out_dir}/ledger", partition_by=["policy"])
     ledger = spark.read.parquet(f"{out_dir}/ledger").select(*LEDGER_COLUMNS)
     sinks.write_policy_files(sinks.export_lines(ledger, {p.name: p.output_no for p in policies}), f"{out_dir}/export")
     sinks.write_parquet(A.closing_state(ledger, ctx.valid_adv, policies), f"{out_dir}/closing_state")
@@ -106,9 +118,17 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, k_by_policy: dic
     return ledger
 
 
+QID_BLOCK_CONF = "spark.bidflow.auction.qidBlock"
+
+
 def run_all_policies_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the feeds, auction every search under all six policies, publish all outputs."""
-    return run_batch(spark, data_dir, fresh_dir(spark, "run_all_policies_batch"))
+    """Validate the feeds, auction every search under all six policies, publish all outputs.
+
+    Setting ``spark.bidflow.auction.qidBlock`` auctions the log in blocks of
+    that many qids (account state carried between blocks).
+    """
+    block = spark.conf.get(QID_BLOCK_CONF, None)
+    return run_batch(spark, data_dir, fresh_dir(spark, "run_all_policies_batch"), qid_block=int(block) if block else None)
 
 
 def allocate_custom_slots(
@@ -149,17 +169,7 @@ def _resume_ledger(ctx: AuctionData, after_qid: int) -> tuple[DataFrame, DataFra
 def upsert_state(carried: DataFrame, ledger: DataFrame) -> DataFrame:
     """Saved state merged with a run's ledger: accounts with ledger rows take the
     balance of their last row and add their rows to the count; others keep their row."""
-    last = ledger.groupBy("policy", "advertiser_id").agg(
-        F.max_by("balance", "qid").alias("_bal"), F.count(F.lit(1)).alias("_rows")
-    )
-    c = carried.select("policy", "advertiser_id", "balance", "impressions")
-    d = c.join(last, ["policy", "advertiser_id"], "full")
-    return d.select(
-        "policy",
-        "advertiser_id",
-        F.coalesce("_bal", "balance").alias("balance"),
-        (F.coalesce("impressions", F.lit(0)) + F.coalesce("_rows", F.lit(0))).cast("long").alias("impressions"),
-    )
+    return A.merge_accounts(carried, ledger)
 
 
 def resume(spark: SparkSession, data_dir: str, after_qid: int, state_base: str, ledger_path: str) -> DataFrame:

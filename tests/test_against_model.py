@@ -90,3 +90,13 @@ def test_split_and_resume_equals_one_run(case):
     second = A.allocate(ctx.candidates.filter(f"qid > {after}"), ctx.policies, opening_state=opening)
     whole = A.allocate(ctx.candidates, ctx.policies)
     assert {_key(r) for r in first.unionByName(second).collect()} == {_key(r) for r in whole.collect()}
+
+
+def test_blocked_allocation_equals_one_pass(case, tmp_path):
+    """Auctioning qid blocks in order, carrying accounts, gives the one-pass ledger."""
+    ctx, vadv, _, _, cands = case
+    qids = sorted({c["qid"] for c in cands})
+    span = max(1, (qids[-1] - qids[0]) // 5)
+    blocked = A.allocate_in_blocks(ctx.candidates, ctx.policies, ctx.valid_adv, str(tmp_path / "work"), span)
+    want = {_key(r) for r in model.all_policies(cands, vadv, k=5)}
+    assert {_key(r) for r in blocked.collect()} == want
