@@ -50,3 +50,15 @@ def blocked_running(
     else:
         res = F.greatest(F.col("_before"), F.col("_in_blk"))
     return d.withColumn(out, res).drop("_blk", "_val", "_in_blk", "_before")
+
+
+def time_block_micros(df: DataFrame, ts_col: str, target_rows: int = 2_000_000, floor_micros: int = 1_000_000) -> int:
+    """A block width (microseconds) for ``ts_col`` that gives about ``target_rows`` rows
+    per block on average: the time span times target_rows / rows (one small aggregate)."""
+    r = df.agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.unix_micros(ts_col)).alias("lo"), F.max(F.unix_micros(ts_col)).alias("hi")
+    ).collect()[0]
+    if not r["n"] or r["lo"] is None:
+        return floor_micros
+    span = max(1, r["hi"] - r["lo"])
+    return max(floor_micros, int(span * target_rows / r["n"]))

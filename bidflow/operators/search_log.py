@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from bidflow.functions import text as TX
 from bidflow.functions.time import seconds_between, utc_hour
-from bidflow.operators.scan import blocked_running
+from bidflow.operators.scan import blocked_running, time_block_micros
 from bidflow.operators.validation import QUERY_COLS, distinct_rows
 
 # Whitespace other than U+0020: the Unicode White_Space characters and the
 # information separators U+001C..U+001F (what str.isspace accepts).
 OTHER_SPACE_CLASS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F\\x85\\xA0\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 LATE_AFTER_SECONDS = 600
-# received_at span of one scan block (microseconds): one hour
-ARRIVAL_BLOCK_MICROS = 3_600_000_000
 
 
 def hourly_search_volume(search_queries: DataFrame) -> DataFrame:
@@ -30,13 +28,18 @@ def hourly_search_volume(search_queries: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(search_queries: DataFrame) -> DataFrame:
-    """Distinct rows whose qid is below a qid that reached the log earlier in the market."""
+def late_arrivals(search_queries: DataFrame, block_micros: int | None = None) -> DataFrame:
+    """Distinct rows whose qid is below a qid that reached the log earlier in the market.
+
+    The running maximum is scanned in received_at blocks sized from the data
+    (``block_micros`` overrides), so a busy market is split across tasks.
+    """
     d = distinct_rows(search_queries.select(*QUERY_COLS), QUERY_COLS).drop("copies")
+    width = block_micros or time_block_micros(search_queries, "received_at")
     d = blocked_running(
         d,
         ["market"],
-        F.floor(F.unix_micros("received_at") / ARRIVAL_BLOCK_MICROS),
+        F.floor(F.unix_micros("received_at") / width),
         [F.col("received_at"), F.col("qid")],
         F.col("qid"),
         "max",
