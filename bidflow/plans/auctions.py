@@ -252,3 +252,9 @@ def spend_over_time_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_vs_offline_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = AuctionData(spark, data_dir)
     return R.live_vs_offline_agreement(ctx.impressions, ctx.full_ledger, ctx.valid_q)
+
+
+def ledger_reconciliation_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offline ledger revenue next to live billed revenue, per policy and day."""
+    ctx = AuctionData(spark, data_dir)
+    return R.ledger_reconciliation_by_day(ctx.full_ledger, ctx.valid_q, ctx.charged_impressions)

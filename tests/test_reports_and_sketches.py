@@ -172,3 +172,27 @@ def test_upsert_is_idempotent(spark, ctx, tmp_path):
     for key, c in carried.items():
         if key not in shown:
             assert rows[key]["balance"] == c["balance"] and rows[key]["impressions"] == c["impressions"]
+
+
+def test_ledger_reconciliation_by_day(ctx, ledger):
+    import datetime as dt
+
+    ts = {r["qid"]: r["ts"] for r in ctx.valid_q.collect()}
+    off = defaultdict(lambda: [0, Decimal(0)])
+    for r in ledger:
+        t = ts[r["qid"]]
+        day = (t.astimezone(dt.timezone.utc) if t.tzinfo else t).date()
+        off[(r["policy"], day)][0] += 1
+        off[(r["policy"], day)][1] += r["charge"]
+    live = defaultdict(lambda: [0, Decimal(0)])
+    for r in ctx.charged_impressions.collect():
+        t = r["served_at"]
+        day = (t.astimezone(dt.timezone.utc) if t.tzinfo else t).date()
+        live[(r["policy"], day)][0] += 1
+        live[(r["policy"], day)][1] += r["charge"]
+    got = {(r["policy"], r["day"]): r for r in R.ledger_reconciliation_by_day(ctx.full_ledger, ctx.valid_q, ctx.charged_impressions).collect()}
+    assert set(got) == set(off) | set(live)
+    for k, g in got.items():
+        o, lv = off.get(k, [0, Decimal(0)]), live.get(k, [0, Decimal(0)])
+        assert (g["offline_ads"], g["offline_revenue"], g["live_impressions"], g["live_revenue"]) == (o[0], o[1], lv[0], lv[1])
+        assert g["revenue_gap"] == lv[1] - o[1]
