@@ -49,3 +49,8 @@ def money_text(money: Column) -> Column:
         .when(txt.endswith("0"), F.substring(txt, F.lit(1), n - 1))
         .otherwise(txt)
     )
+
+
+def charge_amount(price: Column, is_billable: Column) -> Column:
+    """What an impression costs: its price when billable and priced, else 0."""
+    return F.when(is_billable & price.isNotNull(), price).otherwise(F.lit(0)).cast("decimal(18,2)")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidflow.functions.money import billable, cycle_counter
+from bidflow.functions.money import billable, charge_amount, cycle_counter
 from bidflow.functions.time import utc_day
 from bidflow.operators.scan import blocked_running
 from bidflow.schemas import MONEY
@@ -58,10 +58,7 @@ def billable_impressions(counted: DataFrame, valid_adv: DataFrame) -> DataFrame:
 
 
 def charges(billed: DataFrame) -> DataFrame:
-    return billed.withColumn(
-        "charge",
-        F.when(F.col("billable") & F.col("price").isNotNull(), F.col("price")).otherwise(F.lit(0)).cast(MONEY),
-    )
+    return billed.withColumn("charge", charge_amount(F.col("price"), F.col("billable")))
 
 
 def bill_served_ads(charged: DataFrame, qid_block: int = DEFAULT_QID_BLOCK) -> DataFrame:

@@ -69,6 +69,30 @@ def uniform_keys(df: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     return g.filter(cond).select(*key, *[F.col(f"_lo_{c}").alias(c) for c in values], F.col("_n").alias("copies"))
 
 
+def validate_rows(
+    df: DataFrame,
+    cols: list[str],
+    key: list[str],
+    rules: list[tuple[Column, str]],
+    before_key: list[tuple[Column, str]] | None = None,
+) -> DataFrame:
+    """Classify distinct rows of ``df``: one row per distinct row with ``copies``
+    and ``status``, the first rule that applies.
+
+    ``before_key`` rules are checked before the key rule, then
+    ``duplicate_key`` (the key occurs in two or more distinct rows), then
+    ``rules``; a row that passes all of them is ``valid``.
+    """
+    d = with_variants(distinct_rows(df.select(*cols), cols), key)
+    status = _status((before_key or []) + [(F.col("_variants") > 1, "duplicate_key")] + rules)
+    return d.select(*cols, "copies", status.alias("status"))
+
+
+def split_valid(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows without status, rejected rows with their reason)."""
+    return classified.filter(F.col("status") == "valid").drop("status"), classified.filter(F.col("status") != "valid")
+
+
 # ---------------------------------------------------------------- advertisers
 
 
@@ -84,9 +108,7 @@ def _advertiser_rules() -> list[tuple[Column, str]]:
 def validate_advertisers(advertisers: DataFrame) -> DataFrame:
     """Classify distinct advertiser rows: duplicate_key, null_budget, null_ctc,
     negative_budget, ctc_out_of_range or valid.  Budget 0 and ctc 0 or 1 are valid."""
-    d = with_variants(distinct_rows(advertisers.select(*ADVERTISER_COLS), ADVERTISER_COLS), ["advertiser_id"])
-    status = _status([(F.col("_variants") > 1, "duplicate_key")] + _advertiser_rules())
-    return d.select(*ADVERTISER_COLS, "copies", status.alias("status"))
+    return validate_rows(advertisers, ADVERTISER_COLS, ["advertiser_id"], _advertiser_rules())
 
 
 def valid_advertisers(advertisers: DataFrame) -> DataFrame:
@@ -115,14 +137,15 @@ def _with_advertiser_flag(df: DataFrame, valid_adv: DataFrame) -> DataFrame:
 def validate_keywords(keywords: DataFrame, valid_adv: DataFrame) -> DataFrame:
     """Classify distinct keyword rows: null_keyword, duplicate_key, null_bid,
     negative_bid, keyword_too_long, orphan (advertiser not valid) or valid."""
-    d = with_variants(distinct_rows(keywords.select(*KEYWORD_COLS), KEYWORD_COLS), ["advertiser_id", "keyword"])
-    d = _with_advertiser_flag(d, valid_adv)
-    status = _status(
-        [(F.col("keyword").isNull(), "null_keyword"), (F.col("_variants") > 1, "duplicate_key")]
-        + _keyword_rules()
-        + [(F.col("_known").isNull(), "orphan")]
+    known = _with_advertiser_flag(keywords.select(*KEYWORD_COLS), valid_adv)
+    d = validate_rows(
+        known,
+        KEYWORD_COLS + ["_known"],
+        ["advertiser_id", "keyword"],
+        _keyword_rules() + [(F.col("_known").isNull(), "orphan")],
+        before_key=[(F.col("keyword").isNull(), "null_keyword")],
     )
-    return d.select(*KEYWORD_COLS, "copies", status.alias("status"))
+    return d.select(*KEYWORD_COLS, "copies", "status")
 
 
 def valid_keywords(keywords: DataFrame, valid_adv: DataFrame) -> DataFrame:
@@ -144,14 +167,7 @@ def valid_keywords(keywords: DataFrame, valid_adv: DataFrame) -> DataFrame:
 def validate_search_queries(search_queries: DataFrame) -> DataFrame:
     """Classify distinct search-log rows: duplicate_key (qid in two or more
     distinct rows), query_too_long (over 400 code points) or valid."""
-    d = with_variants(distinct_rows(search_queries.select(*QUERY_COLS), QUERY_COLS), ["qid"])
-    status = _status(
-        [
-            (F.col("_variants") > 1, "duplicate_key"),
-            (F.length("query") > MAX_QUERY_CHARS, "query_too_long"),
-        ]
-    )
-    return d.select(*QUERY_COLS, "copies", status.alias("status"))
+    return validate_rows(search_queries, QUERY_COLS, ["qid"], [(F.length("query") > MAX_QUERY_CHARS, "query_too_long")])
 
 
 def valid_queries(search_queries: DataFrame) -> DataFrame:

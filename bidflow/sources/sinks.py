@@ -23,8 +23,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_validated(classified: DataFrame, out_dir: str) -> None:
     """Valid rows and rejected rows (with their reason) as two outputs."""
-    write_parquet(classified.filter(F.col("status") == "valid").drop("status"), f"{out_dir}/valid")
-    write_parquet(classified.filter(F.col("status") != "valid"), f"{out_dir}/rejected")
+    from bidflow.operators.validation import split_valid
+
+    valid, rejected = split_valid(classified)
+    write_parquet(valid, f"{out_dir}/valid")
+    write_parquet(rejected, f"{out_dir}/rejected")
 
 
 def read_validated(spark, out_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidflow.functions.money import billable, cycle_counter
+from bidflow.functions.money import billable, charge_amount, cycle_counter
 from bidflow.functions.time import utc_hour
 from bidflow.schemas import MONEY, SERVED_ADS
 from bidflow.streaming.common import VersionedState, read_batches, write_batch
@@ -52,12 +52,7 @@ class BillingBatch:
         d = imps.join(prior, ["policy", "advertiser_id"], "left")
         d = d.withColumn("arrival_no", F.coalesce("arrivals", F.lit(0)) + F.row_number().over(w))
         d = d.withColumn("counter", cycle_counter(F.col("arrival_no")))
-        d = d.withColumn(
-            "charge",
-            F.when(billable(F.col("ctc"), F.col("counter")) & F.col("price").isNotNull(), F.col("price"))
-            .otherwise(F.lit(0))
-            .cast(MONEY),
-        )
+        d = d.withColumn("charge", charge_amount(F.col("price"), billable(F.col("ctc"), F.col("counter"))))
         run = F.sum("charge").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         d = d.withColumn("balance", (F.col("budget") - F.coalesce("spent", F.lit(0)) - run).cast(MONEY))
         billed = d.select(
