@@ -196,3 +196,13 @@ def test_ledger_reconciliation_by_day(ctx, ledger):
         o, lv = off.get(k, [0, Decimal(0)]), live.get(k, [0, Decimal(0)])
         assert (g["offline_ads"], g["offline_revenue"], g["live_impressions"], g["live_revenue"]) == (o[0], o[1], lv[0], lv[1])
         assert g["revenue_gap"] == lv[1] - o[1]
+
+
+def test_heavy_hitters_with_tiny_summaries(spark):
+    """With few counters the summary forgets rare tokens but keeps the heavy ones."""
+    rows = [(1, "hot", 1)] * 400 + [(1, f"rare{i}", 1) for i in range(600)] + [(2, "x", 3), (2, "y", 1)]
+    tokens = spark.createDataFrame(rows, "market long, token string, tf long").repartition(3)
+    got = {(r["market"], r["token"]): r["est_occurrences"] for r in SK.approx_token_heavy_hitters(tokens, counters=50).collect()}
+    assert (1, "hot") in got and abs(got[(1, "hot")] - 400) <= 1000 / 51
+    assert not any(t.startswith("rare") for _, t in got)
+    assert got[(2, "x")] == 3 and got[(2, "y")] == 1
