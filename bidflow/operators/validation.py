@@ -39,15 +39,21 @@ def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def with_variants(distinct: DataFrame, key: list[str]) -> DataFrame:
+def with_variants(distinct: DataFrame, key: list[str], nullable: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_variants``: how many distinct rows share the row's key.
 
-    A partial aggregate per key joined back on the key (null-safe), so a key
-    with very many variants is split by the join's skew handling instead of
-    landing in one window partition.
+    A partial aggregate per key joined back on the key, so a key with very
+    many variants is split by the join's skew handling instead of landing in
+    one window partition.  Key columns listed in ``nullable`` match null to
+    null; the others are never null.
     """
     counts = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("_variants"))
-    cond = reduce(lambda a, b: a & b, [distinct[k].eqNullSafe(counts[k]) for k in key])
+    if not nullable:
+        return distinct.join(counts, key)
+    cond = reduce(
+        lambda a, b: a & b,
+        [distinct[k].eqNullSafe(counts[k]) if k in nullable else distinct[k] == counts[k] for k in key],
+    )
     return distinct.join(counts, cond).select(distinct["*"], counts["_variants"])
 
 
@@ -75,6 +81,7 @@ def validate_rows(
     key: list[str],
     rules: list[tuple[Column, str]],
     before_key: list[tuple[Column, str]] | None = None,
+    nullable_key: tuple[str, ...] = (),
 ) -> DataFrame:
     """Classify distinct rows of ``df``: one row per distinct row with ``copies``
     and ``status``, the first rule that applies.
@@ -83,7 +90,7 @@ def validate_rows(
     ``duplicate_key`` (the key occurs in two or more distinct rows), then
     ``rules``; a row that passes all of them is ``valid``.
     """
-    d = with_variants(distinct_rows(df.select(*cols), cols), key)
+    d = with_variants(distinct_rows(df.select(*cols), cols), key, nullable_key)
     status = _status((before_key or []) + [(F.col("_variants") > 1, "duplicate_key")] + rules)
     return d.select(*cols, "copies", status.alias("status"))
 
@@ -144,6 +151,7 @@ def validate_keywords(keywords: DataFrame, valid_adv: DataFrame) -> DataFrame:
         ["advertiser_id", "keyword"],
         _keyword_rules() + [(F.col("_known").isNull(), "orphan")],
         before_key=[(F.col("keyword").isNull(), "null_keyword")],
+        nullable_key=("keyword",),
     )
     return d.select(*KEYWORD_COLS, "copies", "status")
 
