@@ -138,6 +138,7 @@ class AuctionPass:
         # settings: policy index -> (ranking, pricing, k)
         self.settings = settings
         self.group = None
+        self.last_key = None
         self.out: list[tuple] = []
 
     def feed(self, col: dict[str, list], n: int) -> None:
@@ -163,6 +164,10 @@ class AuctionPass:
                 i += 1
                 continue
             m, p, q = market[i], policy[i], qid[i]
+            key = (m, p, q)
+            if self.last_key is not None and key <= self.last_key:
+                raise ValueError(f"auction input is not sorted by (market, policy, qid): {key} after {self.last_key}")
+            self.last_key = key
             j = i
             entries = []
             bids = []

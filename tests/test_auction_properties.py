@@ -114,3 +114,15 @@ def test_ledger_laws(market, policy, k):
         billed = sum(1 for r in out if r[2] == aid and r[5] > 0)
         charged_possible = (n // 100) * c + min(n % 100, c)
         assert billed <= charged_possible
+
+
+def test_unsorted_input_is_refused():
+    import pytest
+
+    cols = {c: [] for c in INPUT_COLUMNS + ["weight"]}
+    for qid in (2, 1):
+        for name, v in (("market", 1), ("policy", 0), ("kind", 1), ("qid", qid), ("advertiser_id", 1), ("hits", 1),
+                        ("keyword_count", 1), ("ctc_bp", 1000), ("bid_cents", 10), ("budget_cents", 100), ("weight", 0.1)):
+            cols[name].append(v)
+    with pytest.raises(ValueError):
+        AuctionPass({0: ("greedy", "first", 1)}).feed(cols, 2)
