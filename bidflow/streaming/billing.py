@@ -4,8 +4,9 @@ Impressions arrive in stored order (served_at, then impression_id).  Copies
 of an impression carry the same served_at, so Structured Streaming's
 ``dropDuplicatesWithinWatermark`` drops them with bounded state.  Each
 micro-batch then numbers the account's arrivals, flags billable ones with the
-cyclic counter, and debits the balance, continuing from the per-account
-state of the previous batch (version ``n - 1``).
+cyclic counter, and debits the balance, continuing from the saved counts and
+spend of the accounts in the batch (a delta state: each batch writes only the
+accounts it changed).
 
 Spend windows are kept in the same handler: each batch adds its charges to
 open hourly windows (state), and emits a window once the event-time
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from bidflow.functions.money import billable, charge_amount, cycle_counter
 from bidflow.functions.time import utc_hour
 from bidflow.schemas import MONEY, SERVED_ADS
-from bidflow.streaming.common import VersionedState, read_batches, write_batch
+from bidflow.streaming.common import DeltaState, VersionedState, read_batches, write_batch
 
 ACCOUNT_SCHEMA = "policy string, advertiser_id bigint, arrivals bigint, spent decimal(18,2)"
 WINDOW_SCHEMA = "policy string, advertiser_id bigint, window_start timestamp, impressions bigint, spend decimal(18,2)"
@@ -40,14 +41,14 @@ class BillingBatch:
         self.spark = spark
         self.adv = valid_adv.select("advertiser_id", "ctc", "budget").cache()
         self.out_dir = out_dir
-        self.accounts = VersionedState(spark, f"{out_dir}/state/accounts", ACCOUNT_SCHEMA)
+        self.accounts = DeltaState(spark, f"{out_dir}/state/accounts", ["policy", "advertiser_id"], ACCOUNT_SCHEMA)
         self.windows = VersionedState(spark, f"{out_dir}/state/windows", WINDOW_SCHEMA)
         self.clock = VersionedState(spark, f"{out_dir}/state/clock", CLOCK_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        prior = self.accounts.before(batch_id)
-        imps = batch.join(self.adv, "advertiser_id")
+        imps = batch.join(self.adv, "advertiser_id").persist()
+        prior = self.accounts.before(batch_id, keys=imps.select("policy", "advertiser_id"))
         w = Window.partitionBy("policy", "advertiser_id").orderBy("served_at", "impression_id")
         d = imps.join(prior, ["policy", "advertiser_id"], "left")
         d = d.withColumn("arrival_no", F.coalesce("arrivals", F.lit(0)) + F.row_number().over(w))
@@ -64,7 +65,7 @@ class BillingBatch:
         step = billed.groupBy("policy", "advertiser_id").agg(
             F.count(F.lit(1)).alias("_n"), F.sum("charge").alias("_s")
         )
-        acc = prior.join(step, ["policy", "advertiser_id"], "full").select(
+        acc = prior.join(step, ["policy", "advertiser_id"], "right").select(
             "policy",
             "advertiser_id",
             (F.coalesce("arrivals", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("arrivals"),
@@ -96,6 +97,7 @@ class BillingBatch:
         self.clock.write(clock, batch_id)
         self.accounts.write(acc, batch_id)
         tagged.unpersist()
+        imps.unpersist()
 
 
 def served_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
