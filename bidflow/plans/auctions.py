@@ -258,3 +258,9 @@ def ledger_reconciliation_by_day(spark: SparkSession, data_dir: str) -> DataFram
     """Offline ledger revenue next to live billed revenue, per policy and day."""
     ctx = AuctionData(spark, data_dir)
     return R.ledger_reconciliation_by_day(ctx.full_ledger, ctx.valid_q, ctx.charged_impressions)
+
+
+def advertiser_daily_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each advertiser spends its budget, day by day, under each policy."""
+    ctx = AuctionData(spark, data_dir)
+    return R.advertiser_daily_pacing(ctx.full_ledger, ctx.valid_q)

@@ -206,3 +206,27 @@ def test_heavy_hitters_with_tiny_summaries(spark):
     assert (1, "hot") in got and abs(got[(1, "hot")] - 400) <= 1000 / 51
     assert not any(t.startswith("rare") for _, t in got)
     assert got[(2, "x")] == 3 and got[(2, "y")] == 1
+
+
+def test_advertiser_daily_pacing(ctx, ledger):
+    import datetime as dt
+
+    ts = {r["qid"]: r["ts"] for r in ctx.valid_q.collect()}
+    per = defaultdict(lambda: [0, Decimal(0)])
+    budget = {}
+    for r in ledger:
+        t = ts[r["qid"]]
+        day = (t.astimezone(dt.timezone.utc) if t.tzinfo else t).date()
+        per[(r["policy"], r["advertiser_id"], day)][0] += 1
+        per[(r["policy"], r["advertiser_id"], day)][1] += r["charge"]
+        budget[r["advertiser_id"]] = r["budget"]
+    got = {(r["policy"], r["advertiser_id"], r["day"]): r for r in R.advertiser_daily_pacing(ctx.full_ledger, ctx.valid_q).collect()}
+    assert set(got) == set(per)
+    running = defaultdict(Decimal)
+    for key in sorted(per):
+        policy, aid, _ = key
+        running[(policy, aid)] += per[key][1]
+        g = got[key]
+        assert (g["ads_won"], g["spend"], g["cumulative_spend"]) == (per[key][0], per[key][1], running[(policy, aid)])
+        if budget[aid] > 0:
+            assert math.isclose(g["budget_used"], float(running[(policy, aid)] / budget[aid]), rel_tol=1e-9)
