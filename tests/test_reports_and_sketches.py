@@ -5,7 +5,6 @@ import os
 from collections import Counter, defaultdict
 from decimal import Decimal
 
-import pyarrow.parquet as pq
 import pytest
 
 import model
