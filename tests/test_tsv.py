@@ -72,3 +72,24 @@ def _check_queries(spark, tmp_path):
     assert got[1]["ts"].astimezone(timezone.utc) == t
     text = tsv.tsv_lines(spark.createDataFrame(rows[:1], SEARCH_QUERIES)).collect()[0]["value"]
     assert text.split("\t")[2] == "2026-03-01 12:30:45.123456"
+
+
+def test_keyword_text_roundtrip_property(spark, tmp_path):
+    """Any text without tabs or line breaks survives a write and read byte for byte."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.characters(blacklist_characters="\t\n\r", blacklist_categories=("Cs",))
+    counter = iter(range(10**6))
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.text(alphabet, max_size=30)), min_size=1, max_size=20))
+    def check(texts):
+        rows = [(i, 1, t, D("0.10")) for i, t in enumerate(texts)]
+        path = str(tmp_path / f"kw{next(counter)}")
+        tsv.write_tsv(spark.createDataFrame(rows, KEYWORDS), path)
+        got = {r["advertiser_id"]: r["keyword"] for r in tsv.read_keywords_tsv(spark, path).collect()}
+        # an empty field reads back as null
+        assert got == {i: (t if t else None) for i, t in enumerate(texts)}
+
+    check()
