@@ -26,3 +26,31 @@ def test_range_of_one_search(spark, data_root):
     one = V.select_queries_range(ctx.valid_q, qid, qid).collect()
     assert [r["qid"] for r in one] == [qid]
     assert V.select_queries_range(ctx.valid_q, qid + 1, qid).count() == 0
+
+
+def test_carried_state_statuses(spark):
+    from decimal import Decimal as D
+
+    from bidflow.schemas import ACCOUNT_STATE, ADVERTISERS
+
+    adv = spark.createDataFrame([(1, 1, D("10.00"), D("0.10")), (2, 1, D("5.00"), D("0.10"))], ADVERTISERS)
+    state = spark.createDataFrame(
+        [
+            ("greedy_first", 1, D("4.00"), 3),
+            ("no_such_policy", 1, D("4.00"), 3),
+            ("greedy_first", 9, D("4.00"), 3),
+            ("balance_first", 1, D("-1.00"), 3),
+            ("balance_first", 2, D("1.00"), -1),
+            ("generalized_first", 2, D("6.00"), 0),
+        ],
+        ACCOUNT_STATE,
+    )
+    got = {(r["policy"], r["advertiser_id"]): r["status"] for r in V.validate_carried_state(state, V.valid_advertisers(adv), ["greedy_first", "balance_first", "generalized_first"]).collect()}
+    assert got == {
+        ("greedy_first", 1): "valid",
+        ("no_such_policy", 1): "unknown_policy",
+        ("greedy_first", 9): "unknown_advertiser",
+        ("balance_first", 1): "negative",
+        ("balance_first", 2): "negative",
+        ("generalized_first", 2): "above_budget",
+    }
