@@ -27,6 +27,8 @@ from bidflow.session import fresh_dir
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Stores are many and small, so they don't reserve disk ahead.
+_RESERVE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 _LOG = "digest binary, place struct<id:bigint,file:string,row:bigint>, sha binary"
 
 
@@ -57,8 +59,10 @@ def _fold(spark: SparkSession, log_dir: str, state_dir: str) -> None:
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{state_dir}/entries/batch={batch_id}")
 
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    settings = {_PROVIDER: _ROCKSDB, _RESERVE: "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         entries = spark.readStream.schema(_LOG).parquet(f"{log_dir}/*").groupBy("digest").agg(F.max("place").alias("keep"), F.count("*").alias("copies"))
         query = (
@@ -66,7 +70,8 @@ def _fold(spark: SparkSession, log_dir: str, state_dir: str) -> None:
         )
         query.awaitTermination()
     finally:
-        spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def find_copies(

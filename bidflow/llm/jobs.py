@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidflow.llm import exact_dedup, line_dedup, packing, piece_bpe
+from bidflow.llm import exact_dedup, line_dedup, packing, piece_bpe, secrets
 from bidflow.sources.tables import read_table
 
 
@@ -39,3 +39,13 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold secrets: counts of the known forms, and all spans."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] < secrets.KINDS.index("random"))
+    counts = [
+        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(secrets.KINDS[:3])
+    ]
+    return found.select("doc_id", *counts, F.sha2(secrets.spans_text(known).cast("binary"), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"))
