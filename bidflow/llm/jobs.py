@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidflow.llm import exact_dedup, line_dedup, packing, piece_bpe, secrets
+from bidflow.llm import exact_dedup, language, line_dedup, packing, piece_bpe, secrets, toxicity
 from bidflow.sources.tables import read_table
 
 
@@ -49,3 +49,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(secrets.KINDS[:3])
     ]
     return found.select("doc_id", *counts, F.sha2(secrets.spans_text(known).cast("binary"), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from training to measure accuracy."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    models = language.train(docs.filter(~held_out).select(F.col("doc_id").alias("id"), "text", "lang"))
+    return language.identify_languages(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document; a fifth of the labels is held out from training to measure accuracy."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labelled = docs.filter(~held_out).join(labels.select("doc_id", "toxic"), "doc_id")
+    model = toxicity.train(labelled.select(F.col("doc_id").alias("id"), "text", "toxic", "lang"))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
