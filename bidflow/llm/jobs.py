@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidflow.llm import exact_dedup, language, line_dedup, packing, piece_bpe, secrets, toxicity
+from bidflow.llm import exact_dedup, language, line_dedup, neighbours, packing, page_text, piece_bpe, secret_scan, toxicity
 from bidflow.sources.tables import read_table
 
 
@@ -43,12 +43,12 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold secrets: counts of the known forms, and all spans."""
-    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
-    known = F.filter("spans", lambda s: s["kind"] < secrets.KINDS.index("random"))
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
     counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(secrets.KINDS[:3])
+        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(secret_scan.KINDS[:3])
     ]
-    return found.select("doc_id", *counts, F.sha2(secrets.spans_text(known).cast("binary"), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(known).cast("binary"), 256).alias("base_sha256"), secret_scan.spans_text(F.col("spans")).alias("spans"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = docs.filter(~held_out).join(labels.select("doc_id", "toxic"), "doc_id")
     model = toxicity.train(labelled.select(F.col("doc_id").alias("id"), "text", "toxic", "lang"))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return page_text.extract(pages, page_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
