@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidflow.llm import exact_dedup, language, line_dedup, neighbours, packing, page_text, piece_bpe, secret_scan, toxicity
+from bidflow.llm import exact_dedup, language, line_dedup, near_duplicates, neighbours, packing, page_text, piece_bpe, secret_scan, toxicity
 from bidflow.sources.tables import read_table
 
 
@@ -77,3 +77,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, data_dir, "pages")
     return page_text.extract(pages, page_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents connected by a Jaccard similarity of at least 0.9 of their three-word shingles."""
+    return near_duplicates.find_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)

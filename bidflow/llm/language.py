@@ -154,3 +154,17 @@ def identify_languages(docs: DataFrame, models: dict[str, Automaton], id_col: st
     texts = docs.select(F.col(id_col).alias("id"), F.col("text").cast("string").alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, lang_pred string, score double"
     return texts.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+
+
+def keep_identified(docs: DataFrame, models: dict[str, Automaton]) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is in some language, with all their columns."""
+    ship_code(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            if shared.value:
+                names, _ = identify(part.column("text"), shared.value)
+                yield part.filter(pa.array([n != UNKNOWN for n in names], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
