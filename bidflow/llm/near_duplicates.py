@@ -12,7 +12,8 @@ Texts that share an index entry are compared through parity bitmaps, whose
 differing bits never exceed the sets' difference.  Pairs that pass are checked on
 the texts themselves.  Groups only need enough links to hold together: each round
 proposes links between texts that no link connects yet, until none is left.  A group
-of n near copies takes about n checks, not n squared, and no group is lost.
+of n near copies takes about n checks, not n squared, and no group is lost.  Parts
+whose proposals fail get four times as many in the next round.
 
 Shingles are runs of words after A-Z is lower-cased; a text with fewer words is one
 shingle, and a text without words has none and no links.  A row without an id has no
@@ -21,6 +22,7 @@ group.  Rows that share an id are in the same group.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -143,16 +145,18 @@ def _folded(bits: np.ndarray, length: int) -> np.ndarray:
     return np.bitwise_xor.reduce(bits.reshape(-1, length), axis=0)
 
 
-def _proposals(group: pd.DataFrame, percent: int) -> Iterator[tuple[int, int, bool]]:
-    """Links to check so that the texts of a group hold together if all of them pass.
+def _proposals(group: pd.DataFrame, percent: int, quota: int | None) -> Iterator[tuple[int, int, bool]]:
+    """Links to check between the texts of a group that aren't connected yet.
 
+    Without a quota, these hold together all texts that may link, if every one passes.
+    With one, there are up to ``quota`` of them between any two connected parts.
     Yields a, b, chosen; pairs that aren't chosen may be needed in a later round.
     """
     ids, sizes, labels = (group[c].to_numpy() for c in ("node", "size", "label"))
-    labels, failed = labels.copy(), group["failed"].to_list()
+    labels, failed = labels.copy(), [set() if x is None else set(x) for x in group["failed"]]
     maps = [np.frombuffer(x, np.uint64) for x in group["bits"]]
     lengths = np.array([len(x) for x in maps])
-    tables = {}
+    tables, given = {}, Counter()
     for length in set(lengths.tolist()):
         near = np.flatnonzero((lengths >= length) & (lengths <= 4 * length))
         tables[length] = near, np.stack([_folded(maps[i], length) for i in near])
@@ -161,41 +165,48 @@ def _proposals(group: pd.DataFrame, percent: int) -> Iterator[tuple[int, int, bo
         both = sizes[near] + sizes[at]
         # similar sets differ in at most this many shingles
         most = both - 2 * -(-percent * both // (100 + percent))
-        open_ = (labels[near] != labels[at]) & ((lengths[near] > lengths[at]) | (near > at)) & (np.abs(sizes[near] - sizes[at]) <= most)
-        rows = np.flatnonzero(open_)
+        rows = np.flatnonzero((labels[near] != labels[at]) & ((lengths[near] > lengths[at]) | (near > at)) & (np.abs(sizes[near] - sizes[at]) <= most))
         rows = rows[np.bitwise_count(table[rows] ^ _folded(maps[at], int(lengths[at]))).sum(1) <= most[rows]]
-        past = set(failed[at]) if failed[at] is not None else ()
         for other in near[rows].tolist():
-            if ids[other] in past or (failed[other] is not None and ids[at] in failed[other]):
+            if ids[other] in failed[at] or ids[at] in failed[other]:
                 continue
-            chosen = labels[other] != labels[at]
-            yield int(ids[at]), int(ids[other]), bool(chosen)
-            if chosen:
-                labels[labels == labels[other]] = labels[at]
+            if quota is None:
+                chosen = bool(labels[other] != labels[at])
+                yield int(ids[at]), int(ids[other]), chosen
+                if chosen:
+                    labels[labels == labels[other]] = labels[at]
+            else:
+                parts = min(labels[at], labels[other]), max(labels[at], labels[other])
+                given[parts] += 1
+                if given[parts] <= quota:
+                    yield int(ids[at]), int(ids[other]), True
 
 
-def _propose(percent: int):
-    """Runs over rows sorted by group and yields each group's proposals."""
-    keys = ["leader", "one", "two"]
+_GROUP = ["leader", "one", "two"]
+
+
+def _propose(percent: int, quota: int | None):
+    """Runs over rows sorted by group and gives each group's proposals."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for frame in frames:
             frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            last = (frame[keys] == frame[keys].iloc[-1]).all(axis=1).to_numpy()
-            rest, done = frame[last], frame[~last]
-            yield from settle(done)
+            last = (frame[_GROUP] == frame[_GROUP].iloc[-1]).all(axis=1).to_numpy()
+            rest = frame[last]
+            yield from settle(frame[~last])
         if rest is not None:
             yield from settle(rest)
 
     def settle(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
         if len(frame):
-            changes = np.flatnonzero((frame[keys].to_numpy()[1:] != frame[keys].to_numpy()[:-1]).any(1)) + 1
+            keys = frame[_GROUP].to_numpy()
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
             found = []
             for a, b in zip([0, *changes], [*changes, len(frame)]):
                 if b - a > 1:
-                    found += _proposals(frame.iloc[a:b], percent)
-            yield pd.DataFrame(found, columns=["a", "b", "chosen"])
+                    found += [(*keys[a], *pair) for pair in _proposals(frame.iloc[a:b], percent, quota)]
+            yield pd.DataFrame(found, columns=[*_GROUP, "a", "b", "chosen"])
 
     return run
 
@@ -251,26 +262,31 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     groups = dealt.select("leader", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node")
     groups = stored(groups.join(nodes.select("node", "size", "bits"), "node"), "groups")
 
-    links, texts, failed = stored(copies, "copies"), None, spark.createDataFrame([], "node bigint, failed array<bigint>")
+    links, texts, quota = stored(copies, "copies"), None, None
+    failed = spark.createDataFrame([], "node bigint, failed array<bigint>")
     while True:
         labels = stored(components(links), "labels")
-        named = groups.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
-        named = named.join(failed, "node", "left").select("leader", "one", "two", "node", "size", "bits", "label", "failed")
-        ordered = named.repartition("leader", "one", "two").sortWithinPartitions("leader", "one", "two", "node")
-        pairs = stored(ordered.mapInPandas(_propose(percent), "a bigint, b bigint, chosen boolean"), "pairs")
-        chosen = pairs.filter("chosen").select("a", "b").distinct()
+        named = groups.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).join(failed, "node", "left")
+        ordered = named.select(*_GROUP, "node", "size", "bits", "label", "failed").repartition(*_GROUP).sortWithinPartitions(*_GROUP, "node")
+        schema = "leader bigint, one bigint, two bigint, a bigint, b bigint, chosen boolean"
+        pairs = stored(ordered.mapInPandas(_propose(percent, quota), schema), "pairs")
+        chosen = pairs.filter("chosen")
         if chosen.isEmpty():
             break
         if texts is None:
             # later rounds only need texts that some pair of the first one names
             needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
             texts = stored(docs.join(needed, "id", "left_semi"), "texts")
-        checked = stored(_checked(chosen, texts, words, percent), "checked")
+        checked = stored(_checked(chosen.select("a", "b").distinct(), texts, words, percent), "checked")
         links = links.unionByName(checked.filter("linked").select("a", "b"))
-        refused = checked.filter("NOT linked").groupBy(F.col("a").alias("node")).agg(F.collect_set("b").alias("now"))
-        failed = stored(
-            failed.join(refused, "node", "full").select("node", F.array_union(F.coalesce("failed", F.array().cast("array<bigint>")), F.coalesce("now", F.array().cast("array<bigint>"))).alias("failed")), "failed"
-        )
+        refused = checked.filter("NOT linked").select("a", "b")
+        # where all proposals passed, everything that may link is connected
+        open_groups = chosen.join(refused, ["a", "b"], "left_semi").select(*_GROUP).distinct()
+        groups = stored(groups.join(open_groups, _GROUP, "left_semi"), "groups")
+        sets = failed.select("node", F.explode("failed").alias("b")).union(refused)
+        failed = stored(sets.groupBy("node").agg(F.collect_set("b").alias("failed")), "failed")
+        # parts whose proposals failed get more of them each round
+        quota = 4 * (quota or 1)
     found = rows.select("id", "size").join(labels.withColumnRenamed("node", "id"), "id", "left")
     return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
