@@ -8,7 +8,8 @@ _STORY = """<h1 data-main>Storm closes the harbour</h1>
 <p data-main>The harbour was closed on Monday after a storm, and ships had to wait outside until the wind fell.</p>
 <p data-main>Nobody was hurt. The port said, "We expect to open again tomorrow," and asked drivers to stay away.</p>
 <h2 data-main>What comes next</h2><ul><li data-main>Repairs to the crane begin this week.</li><li data-main>Ferries follow a reduced timetable.</li></ul>
-<blockquote data-main>It was the worst night I remember, one sailor told us.</blockquote><p data-main>Yes.</p>"""
+<blockquote data-main>It was the worst night I remember, one sailor told us.</blockquote><p data-main>Yes.</p>
+<p data-main>Divers came, too.</p><p data-main>They found nothing, so far.</p><p data-main>The search goes on.</p>"""
 
 PAGES = (
     f"""<body><header>{_MENU}</header><div id="content">{_STORY}</div><div class="sidebar"><h3>Most read</h3><p>Ten ways to cook rice, and why you should.</p></div>
@@ -21,4 +22,7 @@ PAGES = (
 <div class="reader-comments"><article class="comment"><p>My brother works at the port, and he says it is worse than that.</p></article></div></body>""",
     f"""<body><div role="navigation"><a href="/x">Back</a></div><div class="article-body">{_STORY}<div class="promo"><p>Subscribe now and save half the price.</p></div></div>
 <div class="widget"><p>Weather: rain, twelve degrees.</p></div><div role="contentinfo">Imprint and privacy</div></body>""",
+    f"""<body><nav>{_MENU}</nav><div>{_STORY}</div><footer>All rights reserved.</footer></body>""",
+    f"""<body><header><p>The Coast Post, since 1901.</p></header><div class="post">{_STORY}</div><div class="comments"><p>Thanks, well written.</p></div><footer>Imprint</footer></body>""",
+    f"""<body><div class="nav"><a href="/">Home</a></div>{_STORY}<div class="footer"><p>Made with care, by hand.</p></div></body>""",
 )

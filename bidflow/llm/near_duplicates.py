@@ -6,7 +6,7 @@ the prefix are indexed alone.  Frequent ones are indexed in pairs: they fall int
 classes, the prefix is extended by one shingle for each class, and then at least one
 rare shingle or one pair within a class must be common.  There are more classes for
 longer texts, so that pairs stay few.  A fixed-size sketch of counts over all texts
-says which shingles are frequent.  It only decides the order, never the result.
+gives the order.  It never decides the result.
 
 Texts that share an index entry are compared through parity bitmaps, whose
 differing bits never exceed the sets' difference.  Pairs that pass are checked on
@@ -62,8 +62,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
-def _frequent(docs: DataFrame, words: int) -> np.ndarray:
-    """Which cells of the sketch hold frequent shingles."""
+def _sketch(docs: DataFrame, words: int) -> np.ndarray:
+    """How many shingles of all texts fall on each cell."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SKETCH, np.int64)
@@ -82,20 +82,24 @@ def _frequent(docs: DataFrame, words: int) -> np.ndarray:
     schema = "chunk int, share int, counts binary"
     parts = docs.select("text").mapInArrow(count, schema).groupBy("chunk", "share").applyInPandas(total, schema)
     rows = parts.groupBy("chunk").applyInPandas(total, schema).collect()
-    seen = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.chunk)] or [np.zeros(SKETCH, np.int64)])
-    return seen >= max(64, 4 * seen.mean())
+    return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.chunk)] or [np.zeros(SKETCH, np.int64)])
 
 
 def _least_common(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Index entries of a shingle set: any two sets that link have one in common."""
+def signatures(tokens: np.ndarray, sketch: np.ndarray, limit: float, percent: int) -> np.ndarray:
+    """Index entries of a shingle set: any two sets that link have one in common.
+
+    Shingles whose cell of the sketch counts ``limit`` or more are frequent.
+    """
     size = len(tokens)
     if not size:
         return tokens
-    often = frequent[(tokens % np.uint64(SKETCH)).astype(np.int64)]
+    counts = sketch[(tokens % np.uint64(SKETCH)).astype(np.int64)]
+    order = np.argsort(counts, kind="stable")
+    tokens, often = tokens[order], counts[order] >= limit
     rare, common = tokens[~often], tokens[often]
     needed = size - _least_common(size, percent) + 1
     if len(rare) >= needed:
@@ -123,14 +127,15 @@ def bitmap(tokens: np.ndarray) -> bytes:
     return np.packbits((np.bincount((tokens >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1).astype(bool)).tobytes()
 
 
-def _indexed(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _indexed(docs: DataFrame, words: int, percent: int, sketch: np.ndarray) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(sketch)
+    limit = max(64.0, 4 * float(sketch.mean()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             sets = shingle_sets(part.column("text"), words)
             keys = [b"".join(mixed(x + np.uint64(k)).sum(keepdims=True).tobytes() for k in (1, 2)) if len(x) else None for x in sets]
-            found = [signatures(x, shared.value, percent).view(np.int64) for x in sets]
+            found = [signatures(x, shared.value, limit, percent).view(np.int64) for x in sets]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(map(bitmap, sets), pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate(found))],
@@ -244,7 +249,7 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         return spark.read.schema(frame.schema).parquet(path)
 
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = stored(_indexed(docs, words, percent, _frequent(docs, words)), "shingles")
+    rows = stored(_indexed(docs, words, percent, _sketch(docs, words)), "shingles")
 
     # equal sets are one node, named by its least id
     full = rows.filter("id IS NOT NULL AND size > 0")

@@ -188,7 +188,7 @@ def _log_sum(a: float, b: float) -> float:
     return top + math.log(math.exp(a - top) + math.exp(b - top))
 
 
-def fit(pages: list[str], epochs: int = 12, rate: float = 0.1) -> Field:
+def fit(pages: list[str], epochs: int = 20, rate: float = 0.1) -> Field:
     """Train on the hand-labelled pages and on those of ``pages`` that mark their main text."""
     examples = []
     for page in PAGES:
