@@ -91,10 +91,9 @@ def _pass_input(cands: DataFrame, policies: list[Policy], opening_state: DataFra
         to_cents(F.col("budget")).alias("budget_cents"),
         (F.col("ctc").cast("double") * F.col("hits") / F.sqrt(F.col("keyword_count").cast("double"))).alias("weight"),
     )
-    # balances never exceed the budget and only fall: such bids are never affordable
-    c = c.filter(F.col("bid_cents") <= F.col("budget_cents"))
     if opening_state is None:
-        return c
+        # accounts open at their budget and balances only fall: other bids are never affordable
+        return c.filter(F.col("bid_cents") <= F.col("budget_cents"))
     index = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
     s = opening_state.filter(F.col("policy").isin(names)).select(
         "market",

@@ -12,7 +12,7 @@ from bidflow.operators import reports as R
 from bidflow.plans.context import AuctionData
 from bidflow.session import fresh_dir
 from bidflow.sources import sinks
-from bidflow.sources.versioned import mark_published, read_version, write_version
+from bidflow.sources.versioned import latest_version, mark_published, read_version, write_version
 from bidflow.schemas import LEDGER_COLUMNS
 
 POLICY_LEDGER_COLUMNS = [c for c in LEDGER_COLUMNS if c != "policy"]
@@ -137,10 +137,8 @@ def allocate_custom_slots(
     k_by_policy: dict[str, int] | None = None,
 ) -> DataFrame:
     """All six auctions with caller-chosen slot counts (unnamed policies keep their settings)."""
-    if k_by_policy is None:
-        k_by_policy = {"greedy_first": 3, "balance_first": 1, "balance_second": 0, "generalized_second": 8}
     ctx = AuctionData(spark, data_dir)
-    return ctx.ledger(A.with_slots(ctx.policies, k_by_policy)).select(*LEDGER_COLUMNS)
+    return ctx.ledger(A.with_slots(ctx.policies, k_by_policy or {})).select(*LEDGER_COLUMNS)
 
 
 def allocate_single_market_range(
@@ -160,26 +158,31 @@ def closing_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _resume_ledger(ctx: AuctionData, after_qid: int) -> tuple[DataFrame, DataFrame]:
-    opening = A.opening_accounts(ctx.feeds.carried_state, ctx.valid_adv)
-    cands = ctx.candidates.filter(F.col("qid") > after_qid)
-    return ctx.ledger(opening=opening, cands=cands).select(*LEDGER_COLUMNS), opening
-
-
 def upsert_state(carried: DataFrame, ledger: DataFrame) -> DataFrame:
     """Saved state merged with a run's ledger: accounts with ledger rows take the
     balance of their last row and add their rows to the count; others keep their row."""
     return A.merge_accounts(carried, ledger)
 
 
-def resume(spark: SparkSession, data_dir: str, after_qid: int, state_base: str, ledger_path: str) -> DataFrame:
-    """Restart after a stop at ``after_qid``: auction later searches from the saved
-    accounts, append the new ledger rows and publish the merged state as a new version."""
+def resume(
+    spark: SparkSession, data_dir: str, after_qid: int, state_base: str, ledger_path: str, until_qid: int | None = None
+) -> DataFrame:
+    """Restart after a stop at ``after_qid``: auction later searches, up to ``until_qid`` if given.
+
+    Accounts open with the state that the last run with a smaller ``after_qid`` saved under
+    ``state_base``, or with ``carried_state`` if there is none.  The ledger rows go to a
+    folder of their own and the merged state to a version of its own, both named by
+    ``after_qid``, so running again replaces this run's results and nothing else.
+    """
     ctx = AuctionData(spark, data_dir)
-    ledger, _ = _resume_ledger(ctx, after_qid)
-    sinks.write_parquet(ledger, ledger_path, partition_by=["policy"], mode="append")
-    new_state = upsert_state(ctx.feeds.carried_state, ledger)
-    write_version(new_state, state_base, after_qid)
+    before = latest_version(spark, state_base, before=after_qid)
+    saved = ctx.feeds.carried_state if before is None else read_version(spark, state_base, before)
+    cands = ctx.candidates.filter(F.col("qid") > after_qid)
+    if until_qid is not None:
+        cands = cands.filter(F.col("qid") <= until_qid)
+    ledger = ctx.ledger(opening=A.opening_accounts(saved, ctx.valid_adv), cands=cands).select(*LEDGER_COLUMNS)
+    sinks.write_parquet(ledger, f"{ledger_path}/after_qid={after_qid}", partition_by=["policy"])
+    write_version(upsert_state(saved, ledger), state_base, after_qid)
     return ledger
 
 

@@ -160,17 +160,27 @@ def test_fill_rate_and_savings(ctx, ledger):
         assert (r["first_spent"], r["second_spent"], r["savings"]) == (f, s, f - s)
 
 
-def test_upsert_is_idempotent(spark, ctx, tmp_path):
-    ledger = auctions.resume(spark, ctx.feeds.data_dir, 1_600_000, str(tmp_path / "state"), str(tmp_path / "ledger"))
-    once = auctions.upsert_state(ctx.feeds.carried_state, ledger)
-    twice = auctions.upsert_state(ctx.feeds.carried_state, ledger)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    carried = {(r["policy"], r["advertiser_id"]): r for r in ctx.feeds.carried_state.collect()}
-    rows = {(r["policy"], r["advertiser_id"]): r for r in once.collect()}
-    shown = {(r["policy"], r["advertiser_id"]) for r in ledger.collect()}
-    for key, c in carried.items():
-        if key not in shown:
-            assert rows[key]["balance"] == c["balance"] and rows[key]["impressions"] == c["impressions"]
+def test_resumed_runs_chain_and_can_run_again(spark, ctx, tmp_path):
+    folder, carried = ctx.feeds.data_dir, {(r["policy"], r["advertiser_id"]): r for r in ctx.feeds.carried_state.collect()}
+    start, one, two = ctx.valid_q.approxQuantile("qid", [0.1, 0.4, 0.7], 0.01)
+    bounds = [(int(start), int(one)), (int(one), int(two)), (int(two), None)]
+
+    def saved(name, after):
+        rows = spark.read.parquet(f"{tmp_path}/{name}/v={after:09d}").collect()
+        return {(r["policy"], r["advertiser_id"]): (r["balance"], r["impressions"]) for r in rows}
+
+    def ledger(name):
+        return sorted(map(tuple, spark.read.parquet(f"{tmp_path}/{name}").drop("after_qid").collect()), key=str)
+
+    whole = auctions.resume(spark, folder, int(start), f"{tmp_path}/state", f"{tmp_path}/ledger")
+    for after, until in [*bounds[:2], bounds[1], bounds[2]]:  # the second one runs twice
+        auctions.resume(spark, folder, after, f"{tmp_path}/chained", f"{tmp_path}/parts", until)
+    assert whole.count() > 0
+    assert ledger("parts") == ledger("ledger")
+    state = saved("state", int(start))
+    assert saved("chained", bounds[2][0]) == state
+    shown = {(r["policy"], r["advertiser_id"]) for r in whole.select("policy", "advertiser_id").distinct().collect()}
+    assert all(state[key] == (c["balance"], c["impressions"]) for key, c in carried.items() if key not in shown)
 
 
 def test_ledger_reconciliation_by_day(ctx, ledger):
