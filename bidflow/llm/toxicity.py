@@ -91,7 +91,10 @@ def fit(texts: list[str], labels: np.ndarray, languages: list[str], epochs: int
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))
     texts, labels, languages = [texts[i] for i in order], labels[order].astype(float), [languages[i] for i in order]
-    words, starts = _buckets(pa.array(texts, pa.string()))
+    # hashing takes many times the texts' memory, so it goes over a few at a time
+    hashed = [_buckets(pa.array(texts[i : i + 200], pa.string())) for i in range(0, len(texts), 200)]
+    words = np.concatenate([w for w, _ in hashed])
+    starts = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(s) for _, s in hashed]))])
     cut = max(1, len(texts) * 4 // 5)
 
     names = sorted(set(languages))
