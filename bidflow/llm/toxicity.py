@@ -71,14 +71,14 @@ class Model:
         return top @ self.weights[:-1] + self.weights[-1] - self.thresholds[likelihood.argmax(1)]
 
 
-def _evidence(words: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Of each bucket: the log-odds that its words speak for toxic texts, in standard deviations.
 
     Zero for buckets that fewer than ``LEAST_TEXTS`` texts hold.
     """
-    text = np.repeat(np.arange(len(labels)), np.diff(starts))
-    held = np.unique(text * BUCKETS + words)
-    toxic, other = (np.bincount(held[labels[held // BUCKETS] == x] % BUCKETS, minlength=BUCKETS) for x in (1, 0))
+    other, toxic = holders = np.zeros((2, BUCKETS), np.int64)
+    for words, label in zip(texts, labels):
+        holders[int(label), np.unique(words)] += 1
     sizes = [(labels == x).sum() + 1 for x in (1, 0)]
     odds = np.log((toxic + 0.5) / sizes[0]) - np.log((other + 0.5) / sizes[1])
     known = toxic + other >= LEAST_TEXTS
@@ -86,19 +86,15 @@ def _evidence(words: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> np.n
     return np.where(known, odds / np.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5)), 0)
 
 
-def fit(texts: list[str], labels: np.ndarray, languages: list[str], epochs: int = 4, seed: int = 1) -> Model:
-    """Train on labelled texts; the last fifth only sets the thresholds."""
+def fit(texts: list[np.ndarray], labels: np.ndarray, languages: list[str], epochs: int = 4, seed: int = 1) -> Model:
+    """Train on labelled texts, given as buckets of words; the last fifth only sets the thresholds."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))
     texts, labels, languages = [texts[i] for i in order], labels[order].astype(float), [languages[i] for i in order]
-    # hashing takes many times the texts' memory, so it goes over a few at a time
-    hashed = [_buckets(pa.array(texts[i : i + 200], pa.string())) for i in range(0, len(texts), 200)]
-    words = np.concatenate([w for w, _ in hashed])
-    starts = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(s) for _, s in hashed]))])
     cut = max(1, len(texts) * 4 // 5)
 
     names = sorted(set(languages))
-    spoken = np.stack([np.bincount(np.concatenate([words[starts[i] : starts[i + 1]] for i, x in enumerate(languages) if x == n]), minlength=BUCKETS) for n in names], 1)
+    spoken = np.stack([np.bincount(np.concatenate([t for t, x in zip(texts, languages) if x == n]), minlength=BUCKETS) for n in names], 1)
     spoken[0] = 0
     model = Model(
         rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32),
@@ -107,7 +103,7 @@ def fit(texts: list[str], labels: np.ndarray, languages: list[str], epochs: int
         np.log((spoken + 0.1) / (spoken.sum(0) + 0.1 * BUCKETS)).astype(np.float32),
         np.zeros(len(names), np.float32),
     )
-    evidence = _evidence(words[: starts[cut]], starts[: cut + 1], labels[:cut])
+    evidence = _evidence(texts[:cut], labels[:cut])
     model.embeddings[:, 0] = evidence / 2
     model.embeddings[evidence == 0] = 0
     for filters in model.filters:
@@ -120,9 +116,8 @@ def fit(texts: list[str], labels: np.ndarray, languages: list[str], epochs: int
 
     for _ in range(epochs):
         for some in np.array_split(rng.permutation(cut), max(1, cut // 32)):
-            at = np.concatenate([np.arange(starts[i], starts[i + 1]) for i in some])
-            edges = np.concatenate([[0], np.cumsum(starts[some + 1] - starts[some])])
-            part = words[at]
+            part = np.concatenate([texts[i] for i in some])
+            edges = np.cumsum([0, *(len(texts[i]) for i in some)])
             top, every = model.pooled(part, edges)
             error = (1 / (1 + np.exp(-(top @ model.weights[:-1] + model.weights[-1]))) - labels[some]) / len(some)
             back = error[:, None] * model.weights[:-1] * (top > 0)
@@ -144,7 +139,7 @@ def fit(texts: list[str], labels: np.ndarray, languages: list[str], epochs: int
 
     # by language: the threshold with the fewest mistakes, in the middle of its gap
     held = slice(cut, len(texts)) if len(texts) - cut >= 50 else slice(0, len(texts))
-    margins = np.concatenate([model.margins(words[starts[i] : starts[i + 1]], np.array([0, starts[i + 1] - starts[i]])) for i in range(held.start, held.stop)])
+    margins = np.concatenate([model.margins(t, np.array([0, len(t)])) for t in texts[held]])
     known = np.array(languages[held])
     model.thresholds = np.array([_threshold(margins, labels[held], known == n) for n in names], np.float32)
     return model
@@ -171,11 +166,21 @@ def train(labelled: DataFrame, max_rows: int = FIT_ROWS) -> Model | None:
     total = labelled.filter("toxic IS NOT NULL").select("id").count()
     scale = 1 << 30
     sample = rows.filter(F.pmod(F.xxhash64("id"), F.lit(scale)) < int(min(1.0, max_rows / max(1, total)) * scale))
-    found = sample.select("text", "toxic", F.coalesce("lang", F.lit(""))).collect()
-    labels = np.array([r[1] for r in found])
-    if len(set(labels.tolist())) < 2:
+    ship_code(labelled.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            words, starts = _buckets(part.column("text"))
+            lists = pa.ListArray.from_arrays(starts.astype(np.int32), words.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([lists, part.column("toxic"), part.column("lang")], ["words", "toxic", "lang"])
+
+    rows = sample.select("text", F.col("toxic").cast("int").alias("toxic"), F.coalesce("lang", F.lit("")).alias("lang"))
+    found = rows.mapInArrow(run, "words array<int>, toxic int, lang string").toArrow()
+    labels = found["toxic"].to_numpy()
+    if len(np.unique(labels)) < 2:
         return None
-    return fit([r[0] for r in found], labels, [r[2] for r in found])
+    texts = [row.values.to_numpy() for chunk in found["words"].chunks for row in chunk]
+    return fit(texts, labels, found["lang"].to_pylist())
 
 
 def score(docs: DataFrame, model: Model | None, id_col: str = "doc_id") -> DataFrame:
