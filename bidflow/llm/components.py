@@ -18,6 +18,12 @@ def _toward_least(edges: DataFrame, both_ways: bool) -> DataFrame:
     return tied.select("b", "least").union(least.select("a", "least")).toDF("a", "b").filter("a > b")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is tied to one other node that is tied to none itself."""
+    ties = edges.union(edges.select("b", "b")).groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+    return ties.filter("low < high").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node, component (its least node) of every node of ``edges`` (a, b bigint) but the least ones.
 
@@ -26,13 +32,10 @@ def components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
-    state = None
     while True:
         path = fresh_dir(spark, "edges")
         edges.write.parquet(path)
         edges = spark.read.schema("a bigint, b bigint").parquet(path)
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
+        if _are_stars(edges):
             return edges.toDF("node", "component")
-        state = now
         edges = _toward_least(_toward_least(edges, True).distinct(), False).distinct()

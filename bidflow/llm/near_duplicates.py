@@ -267,7 +267,7 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     groups = dealt.select("leader", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node")
     groups = stored(groups.join(nodes.select("node", "size", "bits"), "node"), "groups")
 
-    links, texts, quota = stored(copies, "copies"), None, None
+    links, texts, quota = copies, None, None
     failed = spark.createDataFrame([], "node bigint, failed array<bigint>")
     while True:
         labels = stored(components(links), "labels")
@@ -283,7 +283,8 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
             needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
             texts = stored(docs.join(needed, "id", "left_semi"), "texts")
         checked = stored(_checked(chosen.select("a", "b").distinct(), texts, words, percent), "checked")
-        links = links.unionByName(checked.filter("linked").select("a", "b"))
+        # the groups so far stand for the links that made them
+        links = labels.toDF("a", "b").unionByName(checked.filter("linked").select("a", "b"))
         refused = checked.filter("NOT linked").select("a", "b")
         # where all proposals passed, everything that may link is connected
         open_groups = chosen.join(refused, ["a", "b"], "left_semi").select(*_GROUP).distinct()
