@@ -1,8 +1,8 @@
 """Billing the impression stream, and hourly spend windows over it.
 
-Impressions arrive in stored order (served_at, then impression_id).  Copies
-of an impression carry the same served_at, so Structured Streaming's
-``dropDuplicatesWithinWatermark`` drops them with bounded state.  Each
+An impression is billed on its first arrival, however late that is.  Copies of
+an impression carry the same served_at, so the ids seen so far are stored by
+hour, and a batch only reads the hours that its own rows fall in.  Each
 micro-batch then numbers the account's arrivals, flags billable ones with the
 cyclic counter, and debits the balance, continuing from the saved counts and
 spend of the accounts in the batch (a delta state: each batch writes only the
@@ -11,7 +11,8 @@ accounts it changed).
 Spend windows are kept in the same handler: each batch adds its charges to
 open hourly windows (state), and emits a window once the event-time
 watermark (latest served_at minus the allowed lateness) has passed its end.
-``close_windows`` emits the windows still open when a bounded input ends.
+A charge that comes later still is emitted as a further part of its window, and
+``stream_windows`` adds the parts up, so that it lists each window once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from bidflow.functions.money import billable, charge_amount, cycle_counter
 from bidflow.functions.time import utc_hour
 from bidflow.schemas import MONEY, SERVED_ADS
+from bidflow.sources.versioned import existing_paths
 from bidflow.streaming.common import DeltaState, VersionedState, read_batches, write_batch
 
 ACCOUNT_SCHEMA = "policy string, advertiser_id bigint, arrivals bigint, spent decimal(18,2)"
@@ -31,11 +33,16 @@ BILLED_SCHEMA = (
     "impression_id bigint, policy string, advertiser_id bigint, arrival_no bigint, counter int, "
     "charge decimal(18,2), balance decimal(18,2), served_at timestamp"
 )
-LATENESS = "1 hour"
 LATENESS_MICROS = 3_600_000_000
 WINDOW_MICROS = 3_600_000_000
 
 
+def add_windows(parts: DataFrame) -> DataFrame:
+    """One row for each window, from any number of parts."""
+    totals = F.sum("impressions").cast("long").alias("impressions"), F.sum("spend").cast(MONEY).alias("spend")
+    return parts.groupBy("policy", "advertiser_id", "window_start").agg(*totals)
+
+
 class BillingBatch:
     def __init__(self, spark: SparkSession, valid_adv: DataFrame, out_dir: str):
         self.spark = spark
@@ -44,10 +51,27 @@ class BillingBatch:
         self.accounts = DeltaState(spark, f"{out_dir}/state/accounts", ["policy", "advertiser_id"], ACCOUNT_SCHEMA)
         self.windows = VersionedState(spark, f"{out_dir}/state/windows", WINDOW_SCHEMA)
         self.clock = VersionedState(spark, f"{out_dir}/state/clock", CLOCK_SCHEMA)
+        self.seen = f"{out_dir}/state/seen"
+
+    def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's impressions that no earlier batch billed, once each, with their hour."""
+        hour = F.coalesce(F.floor(F.unix_micros("served_at") / WINDOW_MICROS), F.lit(-1)).cast("long")
+        rows = batch.dropDuplicates(["impression_id"]).withColumn("hour", hour)
+        hours = [r.hour for r in rows.select("hour").distinct().collect()]  # one value an hour
+        earlier = existing_paths(self.spark, [f"{self.seen}/hour={h}" for h in hours])
+        if not earlier:
+            return rows
+        seen = self.spark.read.schema("impression_id bigint, hour bigint, batch_id bigint").option("basePath", self.seen).parquet(*earlier)
+        return rows.join(seen.filter(F.col("batch_id") < batch_id), ["hour", "impression_id"], "left_anti")
+
+    def remember(self, imps: DataFrame, batch_id: int) -> None:
+        """Store the ids that a batch billed; a replayed batch replaces only its own folders."""
+        ids = imps.select("impression_id", "hour", F.lit(batch_id).cast("long").alias("batch_id"))
+        ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(self.seen)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        imps = batch.join(self.adv, "advertiser_id").persist()
+        imps = self.first_arrivals(batch, batch_id).join(self.adv, "advertiser_id").persist()
         prior = self.accounts.before(batch_id, keys=imps.select("policy", "advertiser_id"))
         w = Window.partitionBy("policy", "advertiser_id").orderBy("served_at", "impression_id")
         d = imps.join(prior, ["policy", "advertiser_id"], "left")
@@ -80,12 +104,7 @@ class BillingBatch:
         add = billed.groupBy("policy", "advertiser_id", utc_hour(F.col("served_at")).alias("window_start")).agg(
             F.count(F.lit(1)).alias("impressions"), F.sum("charge").cast(MONEY).alias("spend")
         )
-        merged = (
-            self.windows.before(batch_id)
-            .unionByName(add)
-            .groupBy("policy", "advertiser_id", "window_start")
-            .agg(F.sum("impressions").cast("long").alias("impressions"), F.sum("spend").cast(MONEY).alias("spend"))
-        )
+        merged = add_windows(self.windows.before(batch_id).unionByName(add))
         latest = clock.select(F.unix_micros("max_served_at")).collect()[0][0]  # one value
         if latest is None:
             done = F.lit(False)
@@ -96,13 +115,13 @@ class BillingBatch:
         self.windows.write(tagged.filter(~F.col("_done")).drop("_done"), batch_id)
         self.clock.write(clock, batch_id)
         self.accounts.write(acc, batch_id)
+        self.remember(imps, batch_id)
         tagged.unpersist()
         imps.unpersist()
 
 
 def served_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    s = spark.readStream.schema(SERVED_ADS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    return s.withWatermark("served_at", LATENESS).dropDuplicatesWithinWatermark(["impression_id"])
+    return spark.readStream.schema(SERVED_ADS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
 def start_billing_stream(spark: SparkSession, source_dir: str, valid_adv: DataFrame, out_dir: str, files_per_batch: int = 1):
@@ -122,8 +141,7 @@ def stream_billed(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_windows(spark: SparkSession, out_dir: str, close_open: bool = True) -> DataFrame:
     """Emitted windows, plus (for a finished bounded input) the windows still open."""
-    done = read_batches(spark, f"{out_dir}/windows", WINDOW_SCHEMA)
-    if not close_open:
-        return done
-    state = VersionedState(spark, f"{out_dir}/state/windows", WINDOW_SCHEMA)
-    return done.unionByName(state.latest())
+    parts = read_batches(spark, f"{out_dir}/windows", WINDOW_SCHEMA)
+    if close_open:
+        parts = parts.unionByName(VersionedState(spark, f"{out_dir}/state/windows", WINDOW_SCHEMA).latest())
+    return add_windows(parts)

@@ -137,3 +137,22 @@ def test_billing_stream_and_windows(spark, ctx, tmp_path):
         for r in SB.stream_windows(spark, out).collect()
     }
     assert got_w == dict(windows)
+
+
+def test_late_impressions_are_billed_once(spark, tmp_path):
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    src.mkdir()
+    accounts = spark.createDataFrame([(1, Decimal("1.0000"), Decimal("100.00"))], "advertiser_id long, ctc decimal(5,4), budget decimal(18,2)")
+    # the third file has an impression that is a day late, and a copy of the first one
+    files = [[(1, "2026-03-01 00:10:00")], [(2, "2026-03-02 02:00:00")], [(3, "2026-03-01 00:20:00"), (1, "2026-03-01 00:10:00")]]
+    for i, rows in enumerate(files):
+        frame = spark.createDataFrame(rows, "impression_id long, at string").select(
+            "impression_id", F.lit("greedy_first").alias("policy"), F.lit(7).cast("long").alias("qid"), F.lit(1).alias("slot"),
+            F.lit(1).cast("long").alias("advertiser_id"), F.lit("2.50").cast("decimal(18,2)").alias("price"), F.to_timestamp("at").alias("served_at"),
+        )
+        frame.coalesce(1).write.parquet(str(tmp_path / f"staged{i}"))
+        _feed({i: next((tmp_path / f"staged{i}").glob("*.parquet"))}, src, i, i + 1)
+    SB.start_billing_stream(spark, str(src), accounts, out, files_per_batch=1).awaitTermination()
+    billed = sorted((r.impression_id, r.arrival_no, r.balance) for r in SB.stream_billed(spark, out).collect())
+    assert billed == [(1, 1, Decimal("97.50")), (2, 2, Decimal("95.00")), (3, 3, Decimal("92.50"))]
+    assert sorted((r.impressions, r.spend) for r in SB.stream_windows(spark, out).collect()) == [(1, Decimal("2.50")), (2, Decimal("5.00"))]
