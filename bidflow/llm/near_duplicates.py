@@ -13,7 +13,7 @@ differing bits never exceed the sets' difference.  Pairs that pass are checked o
 the texts themselves.  Groups only need enough links to hold together: each round
 proposes links between texts that no link connects yet, until none is left.  A group
 of n near copies takes about n checks, not n squared, and no group is lost.  Parts
-whose proposals fail get four times as many in the next round.
+whose proposals fail get sixteen times as many in the next round.
 
 Shingles are runs of words after A-Z is lower-cased; a text with fewer words is one
 shingle, and a text without words has none and no links.  A row without an id has no
@@ -122,8 +122,12 @@ def signatures(tokens: np.ndarray, sketch: np.ndarray, limit: float, percent: in
 
 
 def bitmap(tokens: np.ndarray) -> bytes:
-    """Parity of the number of shingles on each of at least ``len(tokens)`` bits."""
-    bits = max(64, 1 << (len(tokens) - 1).bit_length()) if len(tokens) else 64
+    """Parity of the number of shingles on each of at least four bits a shingle.
+
+    With so many, few of the shingles that differ fall on the same bit, and texts just
+    under the wanted similarity are told apart without a look at them.
+    """
+    bits = max(64, 4 << (len(tokens) - 1).bit_length()) if len(tokens) else 64
     return np.packbits((np.bincount((tokens >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1).astype(bool)).tobytes()
 
 
@@ -267,10 +271,9 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     groups = dealt.select("leader", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node")
     groups = stored(groups.join(nodes.select("node", "size", "bits"), "node"), "groups")
 
-    links, texts, quota = copies, None, None
+    labels, texts, quota = components(copies), None, None
     failed = spark.createDataFrame([], "node bigint, failed array<bigint>")
     while True:
-        labels = stored(components(links), "labels")
         named = groups.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).join(failed, "node", "left")
         ordered = named.select(*_GROUP, "node", "size", "bits", "label", "failed").repartition(*_GROUP).sortWithinPartitions(*_GROUP, "node")
         schema = "leader bigint, one bigint, two bigint, a bigint, b bigint, chosen boolean"
@@ -283,8 +286,10 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
             needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
             texts = stored(docs.join(needed, "id", "left_semi"), "texts")
         checked = stored(_checked(chosen.select("a", "b").distinct(), texts, words, percent), "checked")
-        # the groups so far stand for the links that made them
-        links = labels.toDF("a", "b").unionByName(checked.filter("linked").select("a", "b"))
+        linked = checked.filter("linked").select("a", "b")
+        if not linked.isEmpty():
+            # the groups so far stand for the links that made them
+            labels = components(labels.toDF("a", "b").unionByName(linked))
         refused = checked.filter("NOT linked").select("a", "b")
         # where all proposals passed, everything that may link is connected
         open_groups = chosen.join(refused, ["a", "b"], "left_semi").select(*_GROUP).distinct()
@@ -292,7 +297,7 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         sets = failed.select("node", F.explode("failed").alias("b")).union(refused)
         failed = stored(sets.groupBy("node").agg(F.collect_set("b").alias("failed")), "failed")
         # parts whose proposals failed get more of them each round
-        quota = 4 * (quota or 1)
+        quota = 16 * (quota or 1)
     found = rows.select("id", "size").join(labels.withColumnRenamed("node", "id"), "id", "left")
     return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
