@@ -231,7 +231,9 @@ def sorted_searches(batches, keys: list[str]):
     """Yield (columns, n) so that rows [0, n) hold only complete searches.
 
     ``batches`` are Arrow record batches sorted by ``keys`` (then anything);
-    rows of the last key of a batch are carried into the next batch.
+    rows of the last key of a batch are carried into the next batch.  Opening
+    accounts (``kind`` 0) stand alone and are never carried, so reading them takes
+    time in proportion to their number.
     """
     carry = None
     for rb in batches:
@@ -241,6 +243,10 @@ def sorted_searches(batches, keys: list[str]):
         if carry is not None:
             cols = {c: carry[c] + cols[c] for c in cols}
         n = len(cols[keys[0]])
+        if "kind" in cols and cols["kind"][-1] == 0:
+            carry = None
+            yield cols, n
+            continue
         key_cols = [cols[k] for k in keys]
         last = tuple(c[n - 1] for c in key_cols)
         cut = n - 1

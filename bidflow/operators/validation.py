@@ -95,11 +95,6 @@ def validate_rows(
     return d.select(*cols, "copies", status.alias("status"))
 
 
-def split_valid(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows without status, rejected rows with their reason)."""
-    return classified.filter(F.col("status") == "valid").drop("status"), classified.filter(F.col("status") != "valid")
-
-
 # ---------------------------------------------------------------- advertisers
 
 

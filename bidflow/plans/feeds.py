@@ -15,7 +15,7 @@ from bidflow.sources.sinks import read_validated, write_parquet, write_validated
 def _validated(spark: SparkSession, classified: DataFrame, name: str) -> DataFrame:
     out = fresh_dir(spark, name)
     write_validated(classified, out)
-    return read_validated(spark, out)
+    return read_validated(classified, out)
 
 
 def validate_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:

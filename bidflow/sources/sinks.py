@@ -22,17 +22,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_validated(classified: DataFrame, out_dir: str) -> None:
-    """Valid rows and rejected rows (with their reason) as two outputs."""
-    from bidflow.operators.validation import split_valid
+    """Valid rows and rejected rows (with their reason) in folders of their own.
 
-    valid, rejected = split_valid(classified)
-    write_parquet(valid, f"{out_dir}/valid")
-    write_parquet(rejected, f"{out_dir}/rejected")
+    One write fills ``valid=true`` and ``valid=false``, so rows are classified once.
+    """
+    write_parquet(classified.withColumn("valid", F.col("status") == "valid"), out_dir, ["valid"])
 
 
-def read_validated(spark, out_dir: str) -> DataFrame:
-    valid = spark.read.parquet(f"{out_dir}/valid").withColumn("status", F.lit("valid"))
-    return valid.unionByName(spark.read.parquet(f"{out_dir}/rejected"))
+def read_validated(classified: DataFrame, out_dir: str) -> DataFrame:
+    """The rows that ``write_validated`` wrote of ``classified``, also if there were none."""
+    return classified.sparkSession.read.schema(classified.schema).parquet(out_dir).select(*classified.columns)
 
 
 def export_lines(ledger: DataFrame, output_no: dict[str, int]) -> DataFrame:
