@@ -33,7 +33,9 @@ FIT_PAGES = 300
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)/?>|<[!?/][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_UNSEEN = frozenset("script style template noscript title textarea select option svg iframe object".split())
+#: Elements whose content is no markup; it goes on to their end tag.
+_RAW = frozenset("script style title textarea iframe".split())
+_UNSEEN = frozenset("template noscript select option svg object".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
@@ -57,8 +59,12 @@ class _Reader:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
+    def seen(self) -> int:
+        """How many of the open elements are outside of any unseen one."""
+        return next((at for at, (tag, _, _) in enumerate(self.stack) if tag in _UNSEEN), len(self.stack))
+
     def text(self, piece: str) -> None:
-        if piece:
+        if piece and self.seen() == len(self.stack):
             self.parts.append(piece)
             if any(tag == "a" for tag, _, _ in self.stack):
                 self.linked += len(piece)
@@ -67,34 +73,44 @@ class _Reader:
         if self.parts:
             text = " ".join(html.unescape("".join(self.parts)).split())
             if text:
-                path = tuple((tag, words) for tag, words, _ in self.stack if tag not in _INLINE)
-                self.blocks.append(Block(text, path, self.linked, any(x for _, _, x in self.stack)))
+                around = self.stack[: self.seen()]
+                path = tuple((tag, words) for tag, words, _ in around if tag not in _INLINE)
+                self.blocks.append(Block(text, path, self.linked, any(x for _, _, x in around)))
         self.parts, self.linked = [], 0
 
+    def end_open(self, kinds: frozenset[str]) -> None:
+        """Close the innermost elements, as far as they are of these kinds or inline."""
+        for at in range(len(self.stack) - 1, -1, -1):
+            if self.stack[at][0] in kinds:
+                del self.stack[at:]
+            elif self.stack[at][0] not in _INLINE:
+                break
+
     def open_tag(self, tag: str, attributes: str) -> None:
-        if tag not in _INLINE:
+        block = tag not in _INLINE and tag not in _UNSEEN
+        if block or tag == "option":  # options often have no end tag
+            self.end_open(frozenset({"option"}))
+        if block and self.seen() == len(self.stack):
             self.close_block()
-            tags = [x for x, _, _ in self.stack]
-            for at in range(len(tags) - 1, -1, -1):  # a block ends an open paragraph
-                if tags[at] in _CLOSED_BY_BLOCK:
-                    del self.stack[at:]
-                elif tags[at] not in _INLINE:
-                    break
-        if tag == "br":
+            self.end_open(_CLOSED_BY_BLOCK)  # a block ends an open paragraph
+        if tag == "br" and self.seen() == len(self.stack):
             self.parts.append(" ")
         if tag not in _EMPTY:
             found = " ".join("".join(m[1:]) for m in _ATTRIBUTE.findall(attributes)) if attributes else ""
             self.stack.append((tag, frozenset(re.findall("[a-z]+", found.lower())), "data-main" in attributes))
 
     def close_tag(self, tag: str) -> None:
-        if tag not in _INLINE:
-            self.close_block()
+        opened = len(self.stack)
         for at in range(len(self.stack) - 1, -1, -1):
             if self.stack[at][0] == tag:
-                del self.stack[at:]
+                opened = at
                 break
             if tag in _INLINE and self.stack[at][0] not in _INLINE:
                 break
+        seen = self.seen()
+        if tag not in _INLINE and (opened < seen or seen == len(self.stack)):
+            self.close_block()
+        del self.stack[opened:]
 
 
 def leaf_blocks(page: str) -> list[Block]:
@@ -105,11 +121,11 @@ def leaf_blocks(page: str) -> list[Block]:
         at, tag = found.end(), (found[2] or "").lower()
         if found[1]:
             reader.close_tag(tag)
-        elif tag in _UNSEEN:
+        elif tag in _RAW:
             if not found[0].endswith("/>"):
                 end = re.compile(f"</{re.escape(tag)}\\b[^>]*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
-        elif tag:
+        elif tag and not (tag in _UNSEEN and found[0].endswith("/>")):
             reader.open_tag(tag, found[3])
     reader.text(page[at:])
     reader.close_block()

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from bidflow.llm import jobs, language, neighbours, page_text, toxicity
@@ -76,3 +77,17 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "v", "")], "page_id long, url string, html string").withColumn("text", F.lit("clash"))
     found = {r.page_id: r.text for r in page_text.extract(pages, page_text.train(pages)).collect()}
     assert found == {1: "A & B\nFirst part, of it.\nSecond part, with bold text.", 2: "", 3: ""}
+
+
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ("<datalist><option value=a><option value=b></datalist>", ""),
+        ("<option value=a>", "<select><option>One</option></select>"),
+        ("<select><option>One<option>Two<optgroup><option>Three</select>", ""),
+        ("<template><p>One</p><template>Two</template><p>Three</template>", "<noscript><p>Four</p></noscript>"),
+    ],
+)
+def test_options_and_templates_hide_only_their_own_text(start, end):
+    blocks = page_text.leaf_blocks(f"<body>{start}<article><p>Main <svg><g><text>x</text></g></svg>text.</p></article>{end}<p>End")
+    assert [(b.text, [tag for tag, _ in b.ancestors][-1]) for b in blocks] == [("Main text.", "p"), ("End", "p")]
