@@ -103,6 +103,11 @@ def spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[keep], np.concatenate([[0], np.cumsum(keep)])[starts]
 
 
+def with_letters(texts: pa.Array) -> np.ndarray:
+    """Which of the non-null texts have a letter."""
+    return np.array([any(map(str.isalpha, x)) for x in texts.to_pylist()], bool)
+
+
 def identify(texts: pa.Array, models: dict[str, Automaton]) -> tuple[list[str], np.ndarray]:
     """Language and score of non-null texts."""
     raw, starts = spelled(texts)
@@ -116,7 +121,7 @@ def identify(texts: pa.Array, models: dict[str, Automaton]) -> tuple[list[str],
     best = costs.argmin(1)
     ranked = np.sort(costs, 1)
     second = ranked[:, 1] if len(names) > 1 else 2 * ranked[:, 0]
-    letters = np.array([any(map(str.isalpha, x)) for x in texts.to_pylist()], bool)
+    letters = with_letters(texts)
     score = np.where(letters & (second > 0), 1 - ranked[:, 0] / np.maximum(second, 1e-9), 0.0)
     return [names[b] if ok else UNKNOWN for b, ok in zip(best, letters)], score.clip(0, 1)
 
@@ -157,14 +162,17 @@ def identify_languages(docs: DataFrame, models: dict[str, Automaton], id_col: st
 
 
 def keep_identified(docs: DataFrame, models: dict[str, Automaton]) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` is in some language, with all their columns."""
+    """The rows of ``docs`` whose ``text`` is in some language, with all their columns.
+
+    Without any model these are the texts that have a letter.
+    """
     ship_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            if shared.value:
-                names, _ = identify(part.column("text"), shared.value)
-                yield part.filter(pa.array([n != UNKNOWN for n in names], pa.bool_()))
+            texts = part.column("text")
+            kept = [n != UNKNOWN for n in identify(texts, shared.value)[0]] if shared.value else with_letters(texts)
+            yield part.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

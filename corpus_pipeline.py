@@ -19,7 +19,8 @@ from bidflow.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in any language."""
-    models = language.train(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    labelled = docs.filter(F.col("lang") != language.UNKNOWN)
+    models = language.train(labelled.select(F.col("doc_id").alias("id"), "text", "lang"))
     return language.keep_identified(docs, models)
 
 

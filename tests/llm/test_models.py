@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bidflow.llm import jobs, language, neighbours, page_text, toxicity
 
 
@@ -27,6 +28,13 @@ def test_language_of_odd_rows(spark):
     assert language.train(docs.limit(0).withColumnRenamed("doc_id", "id")) == {}
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_unlabelled_documents_stay(spark, lang):
+    rows = [(1, "the cat sat", lang), (2, "12 !?", lang), (3, None, lang), (4, "日本", lang)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(1)
     words, bad = [f"word{i}" for i in range(200)], ["nasty", "awful"]  # stand-ins for insults
