@@ -303,6 +303,15 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without those that are in the group of a document with a smaller id."""
-    gone = find_groups(docs, words, percent, id_col).filter(F.col("component_id") < F.col(id_col)).select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of each group of ``docs``: that with the smallest id, a null id last.
+
+    Rows are numbered for this, so those that share an id are told apart.
+    """
+    spark = docs.sparkSession
+    numbered, path = docs.withColumn("_row", F.monotonically_increasing_id()), fresh_dir(spark, "rows")
+    numbered.write.parquet(path)  # numbers would change when rows are read in other parts
+    rows = spark.read.schema(numbered.schema).parquet(path)
+    groups = find_groups(rows, words, percent, "_row").join(rows.select("_row", F.col(id_col).alias("id")), "_row")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_row"))
+    stay = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(stay, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

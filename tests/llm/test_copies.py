@@ -101,6 +101,17 @@ def test_near_duplicates_match_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows, size, percent)
 
 
+def test_near_copies_keep_one_row_of_each_group(spark):
+    base = [f"w{i}" for i in range(100)]
+    near = " ".join(base[:-1])
+    rows = [(5, " ".join(base)), (7, near), (7, "another text of its own"), (3, near + " x"), (3, near + " y"), (None, near + " z"), (None, "no id"), (8, None)]
+    found = near_duplicates.keep_one(_docs(spark, rows).coalesce(1), 5, 80)
+    assert found.columns == ["doc_id", "text", "place", "row_id"]
+    texts = {(r.doc_id, r.text) for r in found.collect()}
+    assert len(texts & {rows[3], rows[4]}) == 1
+    assert texts - {rows[3], rows[4]} == {rows[2], rows[6], rows[7]}
+
+
 def test_linked_sets_share_an_index_entry():
     import numpy as np
 
