@@ -142,11 +142,14 @@ def allocate_custom_slots(
 
 
 def allocate_single_market_range(
-    spark: SparkSession, data_dir: str, market: int = 1, lo: int = 1_000_000, hi: int = 2_000_000
+    spark: SparkSession, data_dir: str, market: int = 1, lo: int | None = None, hi: int | None = None
 ) -> DataFrame:
-    """One market's searches with lo <= qid <= hi, all policies, from fresh budgets."""
+    """One market's searches with lo <= qid <= hi, all policies, from fresh budgets.
+
+    Without bounds, the range spans the log.
+    """
     ctx = AuctionData(spark, data_dir)
-    cands = ctx.candidates.filter((F.col("market") == market) & F.col("qid").between(lo, hi))
+    cands = ctx.candidates.filter((F.col("market") == market) & F.col("qid").between(*ctx.qid_range(lo, hi)))
     return ctx.ledger(cands=cands).select(*LEDGER_COLUMNS)
 
 

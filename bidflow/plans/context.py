@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidflow.operators import allocation as A
 from bidflow.operators import matching as M
@@ -37,6 +38,13 @@ class AuctionData:
     def valid_q(self) -> DataFrame:
         return V.valid_queries(self.feeds.search_queries)
 
+    def qid_range(self, lo: int | None, hi: int | None) -> tuple[int | None, int | None]:
+        """The given bounds, where a missing one is the least or greatest qid of the log."""
+        if lo is None or hi is None:
+            least, greatest = self.feeds.search_queries.agg(F.min("qid"), F.max("qid")).first()
+            lo, hi = least if lo is None else lo, greatest if hi is None else hi
+        return lo, hi
+
     @cached_property
     def adv_status(self) -> DataFrame:
         return V.validate_advertisers(self.feeds.advertisers)

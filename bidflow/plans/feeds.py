@@ -80,9 +80,13 @@ def initial_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.initial_state(ctx.valid_adv, ctx.policies)
 
 
-def select_queries_range(spark: SparkSession, data_dir: str, lo: int = 1_000_000, hi: int = 2_000_000) -> DataFrame:
-    """Valid searches with lo <= qid <= hi (a part of the log, or one search when lo == hi)."""
-    return V.select_queries_range(AuctionData(spark, data_dir).valid_q, lo, hi)
+def select_queries_range(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Valid searches with lo <= qid <= hi (a part of the log, or one search when lo == hi).
+
+    Without bounds, the range spans the log.
+    """
+    ctx = AuctionData(spark, data_dir)
+    return V.select_queries_range(ctx.valid_q, *ctx.qid_range(lo, hi))
 
 
 def rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,11 @@ SELECT p.policy, a.advertiser_id, a.market, a.budget, a.budget AS balance, 0::BI
 FROM valid_adv a, policy_settings p
 """
 
-SELECT_QUERIES_RANGE = f"WITH {VALID_FEEDS_CTES} SELECT * FROM valid_q WHERE qid BETWEEN 1000000 AND 2000000"
+SELECT_QUERIES_RANGE = f"""
+WITH {VALID_FEEDS_CTES}
+SELECT * FROM valid_q
+WHERE qid BETWEEN (SELECT min(qid) FROM search_queries) AND (SELECT max(qid) FROM search_queries)
+"""
 
 REJECTS_SUMMARY = f"""
 WITH {VALID_FEEDS_CTES}

@@ -28,3 +28,10 @@ def test_single_market_range_spanning_the_market_equals_batch(spark, data_root):
     ranged = auctions.allocate_single_market_range(spark, data_dir, market=market, lo=0, hi=10**15)
     batch = ctx.full_ledger.filter(F.col("market") == market)
     assert ranged.count() > 0 and _keys(ranged) == _keys(batch)
+
+
+def test_single_market_without_bounds_equals_batch(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    ranged = auctions.allocate_single_market_range(spark, data_dir)
+    batch = AuctionData(spark, data_dir).full_ledger.filter("market = 1")
+    assert ranged.count() > 0 and _keys(ranged) == _keys(batch)

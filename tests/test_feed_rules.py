@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidflow.operators import validation as V
+from bidflow.plans import feeds
 from bidflow.plans.context import AuctionData
 
 
@@ -28,6 +29,13 @@ def test_range_of_one_search(spark, data_root):
     assert V.select_queries_range(ctx.valid_q, qid + 1, qid).count() == 0
 
 
+def test_range_without_bounds_spans_the_log(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    found = feeds.select_queries_range(spark, data_dir)
+    assert found.count() == AuctionData(spark, data_dir).valid_q.count() > 0
+    assert feeds.select_queries_range(spark, data_dir, lo=10**15).count() == 0
+
+
 def test_carried_state_statuses(spark):
     from decimal import Decimal as D
 
