@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidflow.llm import exact_dedup, language, line_dedup, near_duplicates, neighbours, packing, page_text, piece_bpe, secret_scan, toxicity
+from bidflow.llm import exact_dedup, language, line_dedup, near_duplicates, neighbours, packing, page_text, piece_bpe, secret_scan, toxicity, web_archive
+from bidflow.session import fresh_dir
 from bidflow.sources.tables import read_table
 
 
@@ -82,3 +83,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of at least 0.9 of their three-word shingles."""
     return near_duplicates.find_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all web pages in WARC archives and list the records read back."""
+    folder = fresh_dir(spark, "archives")
+    index = web_archive.write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = web_archive.read_records(index, folder, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
