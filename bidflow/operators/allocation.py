@@ -21,14 +21,15 @@ is total), so a lost task recomputes the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidflow.functions.money import basis_points, from_cents, to_cents
 from bidflow.operators import auction_pass as AP
-from bidflow.schemas import LEDGER_COLUMNS
+from bidflow.schemas import LEDGER, LEDGER_COLUMNS
 from bidflow.session import ship_code
 
 MAX_POLICIES = 64
@@ -71,7 +72,7 @@ def with_slots(policies: list[Policy], k_by_policy: dict[str, int] | None) -> li
     return out
 
 
-def _pass_input(cands: DataFrame, policies: list[Policy], opening_state: DataFrame | None) -> DataFrame:
+def pass_input(cands: DataFrame, policies: list[Policy], opening_state: DataFrame | None, capped: bool = False) -> DataFrame:
     """Rows of the ordered pass, all non-null int64 so Arrow hands the pass exact values.
 
     ``policy`` is the policy's index; opening-state rows (kind 0) carry the
@@ -91,59 +92,58 @@ def _pass_input(cands: DataFrame, policies: list[Policy], opening_state: DataFra
         to_cents(F.col("budget")).alias("budget_cents"),
         (F.col("ctc").cast("double") * F.col("hits") / F.sqrt(F.col("keyword_count").cast("double"))).alias("weight"),
     )
+    if opening_state is None or capped:
+        # accounts open at their budget or less and balances only fall: other bids are never affordable
+        c = c.filter(F.col("bid_cents") <= F.col("budget_cents"))
     if opening_state is None:
-        # accounts open at their budget and balances only fall: other bids are never affordable
-        return c.filter(F.col("bid_cents") <= F.col("budget_cents"))
+        return c
     index = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
     s = opening_state.filter(F.col("policy").isin(names)).select(
         "market",
         index[F.col("policy")].cast("long").alias("policy"),
+        "advertiser_id",
+        basis_points(F.col("ctc")).alias("ctc_bp"),
+        to_cents(F.col("budget")).alias("budget_cents"),
+        to_cents(F.col("balance")).alias("balance_cents"),
+        F.col("impressions").cast("long").alias("impressions"),
+    )
+    return account_rows(s).unionByName(c)
+
+
+def account_rows(accounts: DataFrame) -> DataFrame:
+    """Opening accounts (money in cents) as rows of the ordered pass."""
+    return accounts.select(
+        "market",
+        "policy",
         F.lit(0).cast("long").alias("kind"),
         F.lit(0).cast("long").alias("qid"),
         "advertiser_id",
-        F.col("impressions").cast("long").alias("hits"),
+        F.col("impressions").alias("hits"),
         F.lit(0).cast("long").alias("keyword_count"),
-        basis_points(F.col("ctc")).alias("ctc_bp"),
-        to_cents(F.col("balance")).alias("bid_cents"),
-        to_cents(F.col("budget")).alias("budget_cents"),
+        "ctc_bp",
+        F.col("balance_cents").alias("bid_cents"),
+        "budget_cents",
         F.lit(0.0).alias("weight"),
     )
-    return s.unionByName(c)
-
 
-def allocate(
-    cands: DataFrame,
-    policies: list[Policy],
-    opening_state: DataFrame | None = None,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """The ledger of every policy: one row per ad shown.
 
-    ``cands``: candidate rows (qid, market, advertiser_id, hits, sum_bid,
-    keyword_count, budget, ctc).  ``opening_state``: optional saved accounts
-    (policy, advertiser_id, market, budget, ctc, balance, impressions);
-    accounts without a row open at their budget with no impressions.
-    """
-    active = [p for p in policies if p.num_ads > 0]
-    spark = cands.sparkSession
-    if not active:
-        return spark.createDataFrame([], "policy string").select(
-            *[F.lit(None).cast(t).alias(c) for c, t in _LEDGER_TYPES]
-        ).limit(0)
+def run_pass(rows: DataFrame, settings: dict[int, tuple[str, str, int]], num_partitions: int | None = None) -> DataFrame:
+    """Walk the rows of each (market, policy) in order; money stays in cents."""
+    spark = rows.sparkSession
     ship_code(spark)
-    settings = {i: (p.ranking, p.pricing, p.num_ads) for i, p in enumerate(active)}
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = _pass_input(cands, active, opening_state)
-    rows = rows.repartition(n, "market", "policy").sortWithinPartitions(
-        "market", "policy", "kind", "qid", "advertiser_id"
-    )
+    rows = rows.repartition(n, "market", "policy").sortWithinPartitions("market", "policy", "kind", "qid", "advertiser_id")
 
     def run(batches):
         yield from AP.run_sorted_batches(batches, settings)
 
-    out = rows.mapInArrow(run, AP.OUTPUT_SCHEMA)
-    names = F.array(*[F.lit(p.name) for p in active])
-    return out.select(
+    return rows.mapInArrow(run, AP.OUTPUT_SCHEMA)
+
+
+def ledger_rows(shown: DataFrame, policies: list[Policy]) -> DataFrame:
+    """The ledger of the pass's output, with policy names and money."""
+    names = F.array(*[F.lit(p.name) for p in policies])
+    return shown.select(
         F.element_at(names, (F.col("policy") + 1).cast("int")).alias("policy"),
         "market",
         "qid",
@@ -156,18 +156,31 @@ def allocate(
     )
 
 
-_LEDGER_TYPES = [
-    ("policy", "string"),
-    ("market", "bigint"),
-    ("qid", "bigint"),
-    ("rank", "int"),
-    ("advertiser_id", "bigint"),
-    ("balance", "decimal(18,2)"),
-    ("budget", "decimal(18,2)"),
-    ("impression_no", "bigint"),
-    ("charge", "decimal(18,2)"),
-]
-assert [c for c, _ in _LEDGER_TYPES] == LEDGER_COLUMNS
+def empty_ledger(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], LEDGER)
+
+
+def allocate(
+    cands: DataFrame,
+    policies: list[Policy],
+    opening_state: DataFrame | None = None,
+    num_partitions: int | None = None,
+    capped: bool = False,
+) -> DataFrame:
+    """The ledger of every policy: one row per ad shown.
+
+    ``cands``: candidate rows (qid, market, advertiser_id, hits, sum_bid,
+    keyword_count, budget, ctc).  ``opening_state``: optional saved accounts
+    (policy, advertiser_id, market, budget, ctc, balance, impressions);
+    accounts without a row open at their budget with no impressions.
+    ``capped`` states that no saved balance exceeds its budget, so that bids
+    above the budget are dropped before the shuffle.
+    """
+    active = [p for p in policies if p.num_ads > 0]
+    if not active:
+        return empty_ledger(cands.sparkSession)
+    settings = {i: (p.ranking, p.pricing, p.num_ads) for i, p in enumerate(active)}
+    return ledger_rows(run_pass(pass_input(cands, active, opening_state, capped), settings, num_partitions), active)
 
 
 def opening_accounts(carried_state: DataFrame, valid_adv: DataFrame) -> DataFrame:
@@ -247,6 +260,7 @@ def allocate_in_blocks(
     work_dir: str,
     qid_block: int,
     opening_accounts_df: DataFrame | None = None,
+    allocate_block: Callable[..., DataFrame] = allocate,
 ) -> DataFrame:
     """The same ledger as ``allocate``, computed one block of ``qid_block`` ids at a time.
 
@@ -256,7 +270,8 @@ def allocate_in_blocks(
     than by a whole market.  Candidates are written once partitioned by
     block (later reads prune to one block); each block's ledger and the
     merged accounts are written under ``work_dir`` before the next block
-    starts, which also cuts the lineage.
+    starts, which also cuts the lineage.  ``allocate_block`` auctions one block,
+    with the arguments of ``allocate``.
     """
     spark = cands.sparkSession
     blocked = cands.withColumn("_block", F.floor(F.col("qid") / qid_block).cast("long"))
@@ -272,7 +287,7 @@ def allocate_in_blocks(
         if accounts is not None:
             active = block.select("advertiser_id").distinct()
             opening = opening_accounts(accounts.join(active, "advertiser_id", "left_semi"), valid_adv)
-        led = allocate(block, policies, opening_state=opening)
+        led = allocate_block(block, policies, opening_state=opening, capped=opening_accounts_df is None)
         led.write.mode("overwrite").parquet(f"{work_dir}/ledger/_block={b}")
         led = spark.read.parquet(f"{work_dir}/ledger/_block={b}")
         merge_accounts(accounts, led).write.mode("overwrite").parquet(f"{work_dir}/accounts/v={i}")

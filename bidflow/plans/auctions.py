@@ -3,17 +3,20 @@ job with its outputs, restarts from saved state, and ledger reports."""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidflow.operators import allocation as A
 from bidflow.operators import opening as O
 from bidflow.operators import reports as R
+from bidflow.operators.rounds import allocate_in_rounds
 from bidflow.plans.context import AuctionData
 from bidflow.session import fresh_dir
 from bidflow.sources import sinks
 from bidflow.sources.versioned import latest_version, mark_published, read_version, write_version
-from bidflow.schemas import LEDGER_COLUMNS
+from bidflow.schemas import LEDGER, LEDGER_COLUMNS
 
 POLICY_LEDGER_COLUMNS = [c for c in LEDGER_COLUMNS if c != "policy"]
 
@@ -131,6 +134,44 @@ def run_all_policies_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch(spark, data_dir, fresh_dir(spark, "run_all_policies_batch"), qid_block=int(block) if block else None)
 
 
+def run_shared(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    qid_block: int | None = None,
+    slices: int | None = None,
+    max_rounds: int | None = None,
+    market: int = 1,
+) -> DataFrame:
+    """Auction the log into ``out_dir`` with the searches of each market shared among tasks.
+
+    For logs with one dominant market, or with a single one: feeds without a market column
+    form market number ``market``.  The ledger equals that of ``run_batch`` for any
+    ``qid_block`` (searches decided together; default: all), ``slices`` (tasks that share
+    them) and ``max_rounds``.  ``rounds`` tells how often each slice of each block ran.
+    If a block needs more than ``max_rounds``, the job fails and publishes nothing.
+    """
+    ctx = AuctionData(spark, data_dir, market)
+    block = count()
+
+    def in_rounds(cands: DataFrame, policies: list[A.Policy], opening_state: DataFrame | None = None, capped: bool = False) -> DataFrame:
+        report = f"{out_dir}/rounds/block={next(block)}"
+        return allocate_in_rounds(cands, policies, opening_state, capped, slices, max_rounds, report)
+
+    if qid_block:
+        ledger = A.allocate_in_blocks(ctx.candidates, ctx.policies, ctx.valid_adv, f"{out_dir}/_work", qid_block, allocate_block=in_rounds)
+    else:
+        ledger = in_rounds(ctx.candidates, ctx.policies)
+    sinks.write_parquet(ledger, f"{out_dir}/ledger", partition_by=["policy"])
+    mark_published(spark, out_dir)
+    return spark.read.schema(LEDGER).parquet(f"{out_dir}/ledger").select(*LEDGER_COLUMNS)
+
+
+def allocate_market_partitioned_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six auctions over the whole log, where busy markets are shared among tasks."""
+    return run_shared(spark, data_dir, fresh_dir(spark, "allocate_market_partitioned_iterative"))
+
+
 def allocate_custom_slots(
     spark: SparkSession,
     data_dir: str,

@@ -18,9 +18,10 @@ from bidflow.sources.tables import Feeds
 class AuctionData:
     """Lazy, memoised views of one data folder: valid feeds, candidates, ledgers."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, market: int = 1):
+        # ``market`` is the number given to feeds without a market column
         self.spark = spark
-        self.feeds = Feeds(spark, data_dir)
+        self.feeds = Feeds(spark, data_dir, market)
 
     @cached_property
     def policies(self) -> list[A.Policy]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_TABLES = (
     "advertisers",
@@ -23,25 +24,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass
 class Feeds:
-    """Lazy handles on the auction feeds of one data folder."""
+    """Lazy handles on the auction feeds of one data folder.
+
+    Feeds that have no ``market`` column all belong to the market numbered ``market``.
+    """
 
     spark: SparkSession
     data_dir: str
+    market: int = 1
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _in_market(self, name: str) -> DataFrame:
+        feed = self.table(name)
+        return feed if "market" in feed.columns else feed.withColumn("market", F.lit(self.market).cast("long"))
+
     @property
     def advertisers(self) -> DataFrame:
-        return self.table("advertisers")
+        return self._in_market("advertisers")
 
     @property
     def keywords(self) -> DataFrame:
-        return self.table("keywords")
+        return self._in_market("keywords")
 
     @property
     def search_queries(self) -> DataFrame:
-        return self.table("search_queries")
+        return self._in_market("search_queries")
 
     @property
     def served_ads(self) -> DataFrame:
