@@ -137,3 +137,24 @@ def served_ads_orphans(imps: DataFrame, advertisers: DataFrame, search_queries:
     no_adv, no_q = F.col("_adv").isNull(), F.col("_q").isNull()
     reason = F.when(no_adv & no_q, "both").when(no_adv, "unknown_advertiser").when(no_q, "unknown_search")
     return d.filter(no_adv | no_q).select("impression_id", "policy", "qid", "advertiser_id", reason.alias("reason"))
+
+
+def competitor_overlap(imps: DataFrame) -> DataFrame:
+    """How often each pair of advertisers was shown on one page (a search under a policy), from both sides.
+
+    An advertiser's place is its smallest slot on the page.  Pairs come from each
+    page's short list of ads and are counted before the shuffle.
+    """
+    shown = imps.groupBy("policy", "qid", "advertiser_id").agg(F.min("slot").alias("place"))
+    pages = shown.groupBy("advertiser_id").agg(F.count("*").alias("pages"))
+    lists = shown.groupBy("policy", "qid").agg(F.sort_array(F.collect_list(F.struct("advertiser_id", "place"))).alias("ads"))
+    later = F.transform("ads", lambda a, i: F.transform(F.slice("ads", i + 2, F.size("ads")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    pairs = lists.filter(F.size("ads") > 1).select(F.explode(F.flatten(later)).alias("p")).select("p.*")
+    counts = pairs.groupBy(F.col("a.advertiser_id").alias("a"), F.col("b.advertiser_id").alias("b")).agg(
+        F.count("*").alias("shared"), F.count_if(F.col("a.place") < F.col("b.place")).alias("a_above"), F.count_if(F.col("b.place") < F.col("a.place")).alias("b_above")
+    )
+    sides = [F.struct(F.col(x).alias("advertiser_id"), F.col(y).alias("rival_id"), F.col(f"{y}_above").alias("above")) for x, y in ("ab", "ba")]
+    both = counts.select("shared", F.explode(F.array(*sides)).alias("s")).select("s.*", "shared").join(pages, "advertiser_id")
+    return both.select(
+        "advertiser_id", "rival_id", "pages", "shared", (F.col("shared") / F.col("pages")).alias("overlap"), (F.col("above") / F.col("shared")).alias("rival_above")
+    )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidflow.operators import arrivals as AR
+from bidflow.operators import demand as D
 from bidflow.operators import matching as M
 from bidflow.operators import search_log as SL
 from bidflow.plans.context import AuctionData
@@ -65,9 +67,27 @@ def query_text_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return SL.query_text_anomalies(AuctionData(spark, data_dir).feeds.search_queries)
 
 
+def _matched(ctx: AuctionData) -> DataFrame:
+    """The words of valid searches that somebody bids on; no candidate has to be built to find them."""
+    bids = ctx.valid_kw.select("market", F.col("keyword").alias("token"))
+    return ctx.tokens.join(bids, ["market", "token"], "left_semi")
+
+
 def unmatched_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = AuctionData(spark, data_dir)
-    return SL.unmatched_queries(ctx.valid_q, ctx.candidates)
+    return SL.unmatched_queries(ctx.valid_q, _matched(ctx))
+
+
+def near_missed_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords that the words of unmatched searches miss by one typing error."""
+    ctx = AuctionData(spark, data_dir)
+    return D.near_missed_keywords(ctx.tokens.join(_matched(ctx).select("qid"), "qid", "left_anti"), ctx.valid_kw)
+
+
+def keyword_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that each advertiser could add to reach searches like those it competes in."""
+    ctx = AuctionData(spark, data_dir)
+    return D.keyword_suggestions(ctx.tokens, ctx.matches, ctx.valid_kw, k)
 
 
 def keyword_competition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,3 +175,35 @@ SELECT qid, market, received_at, high_water,
        CASE WHEN coalesce(too_long, false) THEN 'too_long' ELSE 'late' END AS reason
 FROM g WHERE coalesce(too_long, false) OR qid <= high_water
 """
+
+KEYWORD_SUGGESTIONS = f"""
+WITH {CANDIDATE_CTES},
+words AS (SELECT qid, market, token FROM tf WHERE token IS NOT NULL),
+searches AS (SELECT advertiser_id, count(*) AS searches FROM candidates GROUP BY advertiser_id),
+with_word AS (SELECT market, token, count(*) AS with_word FROM words GROUP BY market, token),
+pairs AS (
+  SELECT c.advertiser_id, c.market, w.token, count(*) AS together
+  FROM candidates c JOIN words w USING (qid) WHERE length(w.token) <= 100
+  GROUP BY c.advertiser_id, c.market, w.token),
+ranked AS (
+  SELECT p.*, together / sqrt(searches * with_word) AS similarity,
+         row_number() OVER (PARTITION BY advertiser_id ORDER BY together * together / with_word DESC, token) AS rank
+  FROM pairs p JOIN searches USING (advertiser_id) JOIN with_word USING (market, token)
+  WHERE NOT EXISTS (SELECT 1 FROM valid_kw k WHERE k.advertiser_id = p.advertiser_id AND k.keyword = p.token))
+SELECT advertiser_id, rank, market, token AS keyword, together, similarity FROM ranked WHERE rank <= 10
+"""
+
+# Compares every word with every keyword.
+NEAR_MISSED_KEYWORDS = f"""
+WITH {CANDIDATE_CTES},
+t AS (
+  SELECT market, token, count(*) AS searches FROM tf
+  WHERE token IS NOT NULL AND qid NOT IN (SELECT qid FROM candidates) GROUP BY market, token),
+k AS (SELECT market, keyword, count(*) AS bidders FROM valid_kw GROUP BY market, keyword)
+SELECT market, token, keyword, searches, bidders FROM t JOIN k USING (market)
+WHERE CASE length(token) - length(keyword)
+  WHEN 0 THEN len(list_filter(range(1, length(token) + 1), lambda i: substr(token, i, 1) <> substr(keyword, i, 1))) = 1
+  WHEN 1 THEN list_contains(list_transform(range(1, length(token) + 1), lambda i: substr(token, 1, i - 1) || substr(token, i + 1)), keyword)
+  WHEN -1 THEN list_contains(list_transform(range(1, length(keyword) + 1), lambda i: substr(keyword, 1, i - 1) || substr(keyword, i + 1)), token)
+  ELSE false END
+"""

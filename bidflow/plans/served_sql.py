@@ -91,3 +91,15 @@ SELECT impression_id, policy, qid, advertiser_id,
        CASE WHEN no_adv AND no_q THEN 'both' WHEN no_adv THEN 'unknown_advertiser' ELSE 'unknown_search' END AS reason
 FROM flags WHERE no_adv OR no_q
 """
+
+COMPETITOR_OVERLAP = """
+WITH shown AS (
+  SELECT policy, qid, advertiser_id, min(slot) AS place FROM served_ads GROUP BY policy, qid, advertiser_id),
+pages AS (SELECT advertiser_id, count(*) AS pages FROM shown GROUP BY advertiser_id),
+pairs AS (
+  SELECT a.advertiser_id, b.advertiser_id AS rival_id, count(*) AS shared, count(*) FILTER (WHERE b.place < a.place) AS above
+  FROM shown a JOIN shown b ON a.policy = b.policy AND a.qid = b.qid AND a.advertiser_id <> b.advertiser_id
+  GROUP BY a.advertiser_id, b.advertiser_id)
+SELECT advertiser_id, rival_id, pages, shared, shared / pages AS overlap, above / shared AS rival_above
+FROM pairs JOIN pages USING (advertiser_id)
+"""
