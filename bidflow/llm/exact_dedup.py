@@ -36,10 +36,10 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text.cast("binary"), 256))
 
 
-def _stored(docs: DataFrame) -> DataFrame:
+def stored_rows(docs: DataFrame) -> DataFrame:
     """``docs`` as rows that come straight from files, which a locator can name."""
     try:
-        docs.select("_metadata.row_index")
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
         return docs
     except AnalysisException:
         path = fresh_dir(docs.sparkSession, "texts")
@@ -49,8 +49,10 @@ def _stored(docs: DataFrame) -> DataFrame:
 
 def _located(docs: DataFrame, id_col: str) -> DataFrame:
     """text and place of each row."""
-    place = F.struct(F.col(id_col).cast("long").alias("id"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return _stored(docs).select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), place.alias("place"))
+    docs = stored_rows(docs)
+    at = docs.metadataColumn("_metadata")
+    place = F.struct(F.col(id_col).cast("long").alias("id"), at["file_path"].alias("file"), at["row_index"].alias("row"))
+    return docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), place.alias("place"))
 
 
 def _fold(spark: SparkSession, log_dir: str, state_dir: str) -> None:
@@ -127,7 +129,8 @@ def find_copies(
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    docs = _stored(docs)
-    stay = find_copies(docs, id_col).filter("kept").select(F.col("place.file").alias("_file"), F.col("place.row").alias("_row"))
-    at = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return at.join(stay, ["_file", "_row"], "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    docs = stored_rows(docs)
+    stay = find_copies(docs, id_col).filter("kept").select(F.col("place.file").alias("file"), F.col("place.row").alias("row"))
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    at = docs.select(whole, docs.metadataColumn("_metadata")["file_path"].alias("file"), docs.metadataColumn("_metadata")["row_index"].alias("row"))
+    return at.join(stay, ["file", "row"], "left_semi").select("doc.*")

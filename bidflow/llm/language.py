@@ -2,8 +2,9 @@
 
 Labelled text of each language becomes a suffix automaton.  A text is parsed
 against each of them: every phrase is the longest match from where the phrase
-before ended.  The fewer phrases it takes, each weighted by the logarithm of the
-labelled text's length, the closer the text is to the language.  Among equals,
+before ended.  The fewer phrases it takes, the closer the text is to the language.
+Each costs the logarithm of the longest labelled text's length, for all languages
+alike, so that a language with little text has no cheaper phrases.  Among equals,
 phrases that the language uses often count for a little less.
 
 Texts are parsed as lower-case UTF-8 with all other characters than letters as
@@ -14,7 +15,7 @@ ends with its segment.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +139,9 @@ def train(labelled: DataFrame) -> dict[str, Automaton]:
     texts: dict[str, list[str]] = {}
     for row in parts.agg(F.min_by(middle, F.struct(key, "text")).alias("text")).orderBy("lang", "part").collect():
         texts.setdefault(row.lang, []).append(row.text)
-    return {lang: Automaton.of(spelled(pa.array([" ".join(found)]))[0].tobytes()) for lang, found in texts.items()}
+    models = {lang: Automaton.of(spelled(pa.array([" ".join(found)]))[0].tobytes()) for lang, found in texts.items()}
+    cost = max((m.cost for m in models.values()), default=0.0)
+    return {lang: replace(m, cost=cost) for lang, m in models.items()}
 
 
 def identify_languages(docs: DataFrame, models: dict[str, Automaton], id_col: str = "doc_id") -> DataFrame:
@@ -161,10 +164,11 @@ def identify_languages(docs: DataFrame, models: dict[str, Automaton], id_col: st
     return texts.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, models: dict[str, Automaton]) -> DataFrame:
+def keep_identified(docs: DataFrame, models: dict[str, Automaton], fill: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose ``text`` is in some language, with all their columns.
 
-    Without any model these are the texts that have a letter.
+    The string column ``fill`` gets the language where it is null.  Without any model, the
+    texts that have a letter stay, and nothing is filled.
     """
     ship_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)
@@ -172,7 +176,13 @@ def keep_identified(docs: DataFrame, models: dict[str, Automaton]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             texts = part.column("text")
-            kept = [n != UNKNOWN for n in identify(texts, shared.value)[0]] if shared.value else with_letters(texts)
-            yield part.filter(pa.array(kept, pa.bool_()))
+            if not shared.value:
+                yield part.filter(pa.array(with_letters(texts), pa.bool_()))
+                continue
+            names = pa.array(identify(texts, shared.value)[0], pa.string())
+            if fill:
+                at = part.schema.get_field_index(fill)
+                part = part.set_column(at, part.schema.field(at), pc.coalesce(part.column(at), names.cast(part.schema.field(at).type)))
+            yield part.filter(pc.not_equal(names, UNKNOWN))
 
     return docs.mapInArrow(run, docs.schema)

@@ -28,11 +28,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidflow.llm.batches import text_slices, utf8
 from bidflow.llm.components import components
+from bidflow.llm.exact_dedup import stored_rows
 from bidflow.llm.words import NOT_SPACE, mixed, word_hashes
 from bidflow.session import fresh_dir, ship_code
 
@@ -47,7 +48,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     hashes, first = word_hashes(*utf8(texts), NOT_SPACE)
     joined = np.zeros(len(hashes), np.uint64)
     for i in range(words):
-        joined[: len(hashes) - i] = mixed(joined[: len(hashes) - i] * np.uint64(3) + hashes[i:])
+        full = max(0, len(hashes) - i)
+        joined[:full] = mixed(joined[:full] * np.uint64(3) + hashes[i:])
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= words:
@@ -258,8 +260,10 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     # equal sets are one node, named by its least id
     full = rows.filter("id IS NOT NULL AND size > 0")
     names = full.groupBy("set_key").agg(F.min("id").alias("node"))
-    copies = full.select("id", "set_key").join(names, "set_key").filter("id > node").select(F.col("id").alias("a"), F.col("node").alias("b"))
-    nodes = stored(full.join(names, "set_key").filter("id = node").select("node", "size", "bits", "entries"), "nodes")
+    copies = stored(full.select("id", "set_key").join(names, "set_key").filter("id > node"), "copies")
+    # bitmaps and index entries are stored once; copies are few where exact ones are gone
+    nodes = full.join(copies, ["id", "set_key"], "left_anti").select(F.col("id").alias("node"), "size", "bits", "entries")
+    copies = copies.select(F.col("id").alias("a"), F.col("node").alias("b"))
 
     entries = nodes.select("node", F.explode("entries").alias("entry"))
     lists = entries.groupBy("entry").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last").select("entry", "leader")
@@ -308,10 +312,27 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "
     Rows are numbered for this, so those that share an id are told apart.
     """
     spark = docs.sparkSession
-    numbered, path = docs.withColumn("_row", F.monotonically_increasing_id()), fresh_dir(spark, "rows")
-    numbered.write.parquet(path)  # numbers would change when rows are read in other parts
-    rows = spark.read.schema(numbered.schema).parquet(path)
-    groups = find_groups(rows, words, percent, "_row").join(rows.select("_row", F.col(id_col).alias("id")), "_row")
-    first = F.min(F.struct(F.col("id").isNull(), "id", "_row"))
-    stay = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(stay, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = _numbered(docs)
+    groups = find_groups(rows.select("number", "doc.text"), words, percent, "number").filter("component_id IS NOT NULL")
+    # rows alone in their group stay, and only the others are looked at
+    shared = groups.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1").select("component_id")
+    path = fresh_dir(spark, "near-copies")
+    groups.join(shared, "component_id").select("number", "component_id").write.parquet(path)
+    near = spark.read.schema("number bigint, component_id bigint").parquet(path)
+    named = near.join(rows.select("number", F.col(f"doc.`{id_col}`").alias("id")), "number")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "number")).alias("first")
+    stay = named.groupBy("component_id").agg(first).select("first.number")
+    drop = near.join(stay, "number", "left_anti").select("number")
+    return rows.join(drop, "number", "left_anti").select("doc.*")
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """number, doc: each row of ``docs`` by the place where it is stored, the same in every reading."""
+    spark = docs.sparkSession
+    docs = stored_rows(docs)
+    place = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), docs.metadataColumn("_metadata")["file_path"].alias("file"), docs.metadataColumn("_metadata")["row_index"].alias("row"))
+    path = fresh_dir(spark, "files")
+    # one row for each file
+    place.select("file").distinct().select("file", F.row_number().over(Window.orderBy("file")).alias("n")).write.parquet(path)
+    files = spark.read.schema("file string, n int").parquet(path)
+    return place.join(files, "file").select((F.col("n").cast("long") * (1 << 36) + F.col("row")).alias("number"), "doc")

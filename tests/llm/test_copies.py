@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bidflow.llm import exact_dedup, line_dedup, near_duplicates
@@ -101,6 +102,20 @@ def test_near_duplicates_match_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows, size, percent)
 
 
+def test_slices_with_fewer_words_than_a_shingle():
+    for n in range(7):
+        (found,) = near_duplicates.shingle_sets(pa.array([" ".join("abcdefg"[:n])]), 5)
+        assert len(found) == (n > 0) + max(0, n - 5)
+
+
+def test_copies_of_rows_with_any_column_names(spark):
+    rows = spark.createDataFrame([(1, "a b", "x"), (2, "a b", "y"), (3, "c", "z")], "doc_id long, text string, file string")
+    rows = rows.select("*", *[F.lit(c).alias(c) for c in ("_file", "_row", "row", "number", "doc", "component_id", "_metadata")])
+    for keep in (exact_dedup.keep_one, near_duplicates.keep_one):
+        kept = keep(rows)
+        assert kept.columns == rows.columns and kept.count() == 2
+
+
 def test_near_copies_keep_one_row_of_each_group(spark):
     base = [f"w{i}" for i in range(100)]
     near = " ".join(base[:-1])

@@ -28,6 +28,22 @@ def test_language_of_odd_rows(spark):
     assert language.train(docs.limit(0).withColumnRenamed("doc_id", "id")) == {}
 
 
+def test_a_rare_label_takes_no_texts_of_other_languages(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text", "lang")
+    labelled = docs.withColumnRenamed("doc_id", "id")
+    before = language.identify_languages(docs, language.train(labelled))
+    rare = spark.createDataFrame([(10**9, "ok", "xx"), (10**9 + 1, "hello there", "yy")], "id long, text string, lang string")
+    after = language.identify_languages(docs, language.train(labelled.unionByName(rare)))
+    changed = before.join(after.withColumnRenamed("lang_pred", "now"), "doc_id").filter("lang_pred != now").count()
+    assert changed <= docs.count() // 100
+
+
+def test_missing_labels_are_filled(spark):
+    rows = [(1, "the cat sat on the mat", "en"), (2, "der Hund und die Katze", "de"), (3, "the cat and the mat", None), (4, "!", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {(1, "en"), (2, "de"), (3, "en")}
+
+
 @pytest.mark.parametrize("lang", [None, "und"])
 def test_unlabelled_documents_stay(spark, lang):
     rows = [(1, "the cat sat", lang), (2, "12 !?", lang), (3, None, lang), (4, "日本", lang)]
