@@ -18,10 +18,10 @@ from bidflow.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
+    """Drop documents without text in any language, and name the language of those without a label."""
     labelled = docs.filter(F.col("lang") != language.UNKNOWN)
     models = language.train(labelled.select(F.col("doc_id").alias("id"), "text", "lang"))
-    return language.keep_identified(docs, models)
+    return language.keep_identified(docs, models, fill="lang")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in sequences of 1024 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Place all documents in sequences of 1024 tokens; each piece carries its token ids."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
