@@ -94,6 +94,9 @@ def _cut(tokenizer: str, capacity: int, end_id: int, with_ids: bool) -> Callable
             types = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
             arrays = [part.column("id").take(pa.array(rows)), *(pa.array(c, t) for c, t in zip(columns, types))]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "piece", "start", "length", "ids_crc32", "ids"])
+        if with_ids:
+            # workers outlive their task, and the ranking of rows with ids needs the memory
+            encoder.known = {}
 
     return run
 
