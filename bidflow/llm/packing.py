@@ -28,8 +28,8 @@ from bidflow.session import fresh_dir, ship_code
 
 #: Chunks of text whose ids a Python worker remembers.
 REMEMBERED = 300_000
-#: Pieces ranked together, on average.
-SHARE_ROWS = 50_000
+#: Pieces ranked together, on average; with their ids, which take a few kilobytes, fewer.
+SHARE_ROWS, SHARE_ROWS_WITH_IDS = 50_000, 3_000
 
 
 class ChunkEncoder:
@@ -94,9 +94,6 @@ def _cut(tokenizer: str, capacity: int, end_id: int, with_ids: bool) -> Callable
             types = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
             arrays = [part.column("id").take(pa.array(rows)), *(pa.array(c, t) for c, t in zip(columns, types))]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "piece", "start", "length", "ids_crc32", "ids"])
-        if with_ids:
-            # workers outlive their task, and the ranking of rows with ids needs the memory
-            encoder.known = {}
 
     return run
 
@@ -149,7 +146,8 @@ def pack(
 
     histogram = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     runs = spark.createDataFrame(plan(histogram, capacity), "length int, first bigint, n bigint, sequence bigint, offset int")
-    shares = spark.createDataFrame([(k, n // SHARE_ROWS + 1) for k, n in histogram.items()], "length int, shares bigint")
+    share_rows = SHARE_ROWS_WITH_IDS if with_ids else SHARE_ROWS
+    shares = spark.createDataFrame([(k, n // share_rows + 1) for k, n in histogram.items()], "length int, shares bigint")
     dealt = pieces.join(F.broadcast(shares), "length").withColumn("share", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), "shares")).drop("shares")
     sizes = dealt.groupBy("length", "share").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, -1))
