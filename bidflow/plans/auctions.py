@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bidflow.operators import allocation as A
 from bidflow.operators import opening as O
 from bidflow.operators import reports as R
+from bidflow.operators import reserves as RP
 from bidflow.operators.rounds import allocate_in_rounds
 from bidflow.plans.context import AuctionData
 from bidflow.session import fresh_dir
@@ -49,6 +50,13 @@ def lower_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.lower_bidders(AuctionData(spark, data_dir).eligible)
 
 
+def keyword_reserve_prices(spark: SparkSession, data_dir: str, policy: str = "greedy_second") -> DataFrame:
+    """The smallest bid to accept for each keyword so that second-price auctions earn most."""
+    ctx = AuctionData(spark, data_dir)
+    slots = next(p.num_ads for p in ctx.policies if p.name == policy)
+    return RP.keyword_reserve_prices(ctx.kw_side, slots)
+
+
 # ----------------------------------------------------------------- allocation
 
 

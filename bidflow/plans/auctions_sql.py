@@ -40,3 +40,30 @@ WITH {ELIGIBLE_CTES}
 SELECT a.qid, a.advertiser_id, b.advertiser_id AS rival_id, a.sum_bid, b.sum_bid AS rival_bid
 FROM eligible a JOIN eligible b ON a.qid = b.qid AND b.sum_bid < a.sum_bid
 """
+
+# Auctions every keyword once for each eligible bid as the reserve.
+KEYWORD_RESERVE_PRICES = f"""
+WITH {ELIGIBLE_CTES},
+able AS (
+  SELECT k.*, c.keyword_count FROM valid_kw k JOIN kw_counts c USING (advertiser_id)
+  WHERE k.keyword <> '' AND NOT contains(k.keyword, ' ') AND k.bid <= k.budget),
+tries AS (SELECT DISTINCT market, keyword, bid AS reserve FROM able),
+ranked AS (
+  SELECT t.reserve, a.market, a.keyword, floor(a.ctc * 100) AS charged, a.bid,
+         row_number() OVER (PARTITION BY t.market, t.keyword, t.reserve
+           ORDER BY (a.ctc * 10000)::DOUBLE * (a.bid * 100)::DOUBLE * (a.ctc * 10000)::DOUBLE * (a.bid * 100)::DOUBLE
+                    / a.keyword_count DESC, a.advertiser_id) AS place
+  FROM tries t JOIN able a ON a.market = t.market AND a.keyword = t.keyword AND a.bid >= t.reserve),
+priced AS (
+  SELECT r.*, coalesce((SELECT max(t.reserve) FROM tries t WHERE t.market = r.market AND t.keyword = r.keyword
+                        AND t.reserve < r.bid AND t.reserve >= r.reserve), r.bid) AS price
+  FROM ranked r WHERE place <= (SELECT num_ads FROM policy_settings WHERE policy = 'greedy_second')),
+incomes AS (SELECT market, keyword, reserve, sum(charged * price) AS income FROM priced GROUP BY ALL),
+bidders AS (SELECT market, keyword, count(*) AS bidders FROM able GROUP BY ALL),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY market, keyword ORDER BY income DESC, reserve) AS place,
+         first_value(income) OVER (PARTITION BY market, keyword ORDER BY reserve) AS income_without
+  FROM incomes)
+SELECT market, keyword, bidders, reserve, income::DECIMAL(38,2) AS income, income_without::DECIMAL(38,2) AS income_without
+FROM best JOIN bidders USING (market, keyword) WHERE place = 1
+"""

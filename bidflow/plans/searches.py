@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidflow.operators import arrivals as AR
+from bidflow.operators import bursts as B
 from bidflow.operators import demand as D
 from bidflow.operators import matching as M
 from bidflow.operators import search_log as SL
@@ -63,6 +64,11 @@ def head_queries_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return SL.head_queries_top_k(AuctionData(spark, data_dir).valid_q, k)
 
 
+def search_word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of hours in which a market searched a word unusually often, so that advertisers can react."""
+    return B.search_word_bursts(AuctionData(spark, data_dir).valid_q)
+
+
 def query_text_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return SL.query_text_anomalies(AuctionData(spark, data_dir).feeds.search_queries)
 
