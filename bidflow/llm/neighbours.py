@@ -57,14 +57,20 @@ class PermutationIndex:
         return np.sort(np.argpartition(-saved * self.size + np.arange(self.size), n)[:n])
 
 
+def _scaled(rows: pd.Series) -> np.ndarray:
+    """Vectors divided by powers of two, which is exact, so that no square overflows or vanishes."""
+    matrix = np.stack(rows.to_list()).astype(float)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(1))[1][:, None])
+
+
 def _search_block(k: int):
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(vectors) or not len(queries):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         vectors = vectors.sort_values("id")
-        ids, rows = vectors["id"].to_numpy(), np.stack(vectors["vector"].to_list()).astype(float)
+        ids, rows = vectors["id"].to_numpy(), _scaled(vectors["vector"])
         norms = np.sqrt((rows * rows).sum(1))
-        asked, wanted = queries["id"].to_numpy(), np.stack(queries["vector"].to_list()).astype(float)
+        asked, wanted = queries["id"].to_numpy(), _scaled(queries["vector"])
         lengths = np.sqrt((wanted * wanted).sum(1))
         index = PermutationIndex(rows / norms[:, None])
         n, found = max(LEAST, int(len(ids) * SHARE)), []

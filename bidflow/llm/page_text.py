@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -39,78 +40,129 @@ _UNSEEN = frozenset("template noscript select option svg object".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
+#: Elements that end an open one of the given kinds, up to the nearest of ``_SCOPES``.
+_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+_ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot"})
+_SCOPES = frozenset("ul ol menu dl table article aside footer header main nav section".split())
 _MAIN, _ASIDE = {"article", "main"}, {"nav", "aside", "footer", "header", "form"}
+#: Elements that are nested deeper count as the one at this depth.
+MAX_DEPTH = 512
+
+
+@dataclass(frozen=True)
+class Place:
+    """An element that holds blocks, with the tags and attribute words of it and all around it."""
+
+    tag: str = ""
+    around: Place | None = None
+    tags: frozenset[str] = frozenset()
+    words: frozenset[str] = frozenset()
+    depth: int = 0
+
+    def inside(self, tag: str, words: set[str]) -> Place:
+        if self.depth == MAX_DEPTH:
+            return self
+        # equal sets are shared, so a long row of nested elements takes little memory
+        tags = self.tags if tag in self.tags else self.tags | {tag}
+        return Place(tag, self, tags, self.words if words <= self.words else self.words | words, self.depth + 1)
 
 
 @dataclass
 class Block:
     text: str
-    ancestors: tuple[tuple[str, frozenset[str]], ...]  # tag, words of its attributes
+    place: Place
     linked: int = 0  # characters inside links
     marked: bool = False  # labelled as main text by hand
 
 
+@dataclass
+class _Open:
+    """An open element; an unseen one has the place of the seen ones around it."""
+
+    tag: str
+    place: Place
+    unseen: bool
+    marked: bool
+
+
 @dataclass
 class _Reader:
     """Collects the leaf blocks of one page."""
 
     blocks: list[Block] = field(default_factory=list)
-    stack: list[tuple[str, frozenset[str], bool]] = field(default_factory=list)
+    stack: list[_Open] = field(default_factory=lambda: [_Open("", Place(), False, False)])
+    open: Counter[str] = field(default_factory=Counter)  # tags on the stack
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    def seen(self) -> int:
-        """How many of the open elements are outside of any unseen one."""
-        return next((at for at, (tag, _, _) in enumerate(self.stack) if tag in _UNSEEN), len(self.stack))
-
     def text(self, piece: str) -> None:
-        if piece and self.seen() == len(self.stack):
+        if piece and not self.stack[-1].unseen:
             self.parts.append(piece)
-            if any(tag == "a" for tag, _, _ in self.stack):
+            if self.open["a"]:
                 self.linked += len(piece)
 
     def close_block(self) -> None:
         if self.parts:
             text = " ".join(html.unescape("".join(self.parts)).split())
             if text:
-                around = self.stack[: self.seen()]
-                path = tuple((tag, words) for tag, words, _ in around if tag not in _INLINE)
-                self.blocks.append(Block(text, path, self.linked, any(x for _, _, x in around)))
+                self.blocks.append(Block(text, self.stack[-1].place, self.linked, self.stack[-1].marked))
         self.parts, self.linked = [], 0
 
+    def end(self, at: int) -> None:
+        """Close the elements from this position of the stack on."""
+        self.open.subtract(x.tag for x in self.stack[at:])
+        del self.stack[at:]
+
     def end_open(self, kinds: frozenset[str]) -> None:
         """Close the innermost elements, as far as they are of these kinds or inline."""
-        for at in range(len(self.stack) - 1, -1, -1):
-            if self.stack[at][0] in kinds:
-                del self.stack[at:]
-            elif self.stack[at][0] not in _INLINE:
+        at = len(self.stack) - 1
+        while any(self.open[kind] for kind in kinds):
+            if self.stack[at].tag in kinds:
+                self.end(at)
+            elif self.stack[at].tag not in _INLINE:
                 break
+            at -= 1
+
+    def end_item(self, kinds: set[str]) -> None:
+        """Close an open item or cell, which needs no end tag."""
+        at = len(self.stack) - 1
+        while any(self.open[kind] for kind in kinds) and self.stack[at].tag not in _SCOPES:
+            if self.stack[at].tag in kinds:
+                self.end(at)
+                break
+            at -= 1
 
     def open_tag(self, tag: str, attributes: str) -> None:
         block = tag not in _INLINE and tag not in _UNSEEN
         if block or tag == "option":  # options often have no end tag
             self.end_open(frozenset({"option"}))
-        if block and self.seen() == len(self.stack):
+        if block and not self.stack[-1].unseen:
             self.close_block()
             self.end_open(_CLOSED_BY_BLOCK)  # a block ends an open paragraph
-        if tag == "br" and self.seen() == len(self.stack):
+            self.end_item(_ENDS.get(tag, set()))
+        if tag == "br" and not self.stack[-1].unseen:
             self.parts.append(" ")
         if tag not in _EMPTY:
-            found = " ".join("".join(m[1:]) for m in _ATTRIBUTE.findall(attributes)) if attributes else ""
-            self.stack.append((tag, frozenset(re.findall("[a-z]+", found.lower())), "data-main" in attributes))
+            around = self.stack[-1]
+            place, unseen = around.place, around.unseen or tag in _UNSEEN
+            if block and not unseen:
+                found = " ".join("".join(m[1:]) for m in _ATTRIBUTE.findall(attributes)) if attributes else ""
+                place = place.inside(tag, set(re.findall("[a-z]+", found.lower())))
+            self.stack.append(_Open(tag, place, unseen, around.marked or (not unseen and "data-main" in attributes)))
+            self.open[tag] += 1
 
     def close_tag(self, tag: str) -> None:
         opened = len(self.stack)
-        for at in range(len(self.stack) - 1, -1, -1):
-            if self.stack[at][0] == tag:
+        for at in range(len(self.stack) - 1, 0, -1) if self.open[tag] else ():
+            if self.stack[at].tag == tag:
                 opened = at
                 break
-            if tag in _INLINE and self.stack[at][0] not in _INLINE:
+            if tag in _INLINE and self.stack[at].tag not in _INLINE:
                 break
-        seen = self.seen()
-        if tag not in _INLINE and (opened < seen or seen == len(self.stack)):
+        outside = opened < len(self.stack) and not self.stack[opened].unseen
+        if tag not in _INLINE and (outside or not self.stack[-1].unseen):
             self.close_block()
-        del self.stack[opened:]
+        self.end(opened)
 
 
 def leaf_blocks(page: str) -> list[Block]:
@@ -134,14 +186,15 @@ def leaf_blocks(page: str) -> list[Block]:
 
 def features(block: Block, hidden: frozenset[str] = frozenset()) -> list[str]:
     """Names of a block's features, as if ``hidden`` tags weren't there."""
-    tags = [tag for tag, _ in block.ancestors if tag not in hidden]
-    words = {w for _, own in block.ancestors for w in own}
-    text = block.text
+    place, text = block.place, block.text
+    nearest = place
+    while nearest.tag in hidden:
+        nearest = nearest.around
     return [
         "any",
-        *{f"in {tag}" for tag in tags},
-        f"tag {tags[-1] if tags else ''}",
-        *(f"word {w}" for w in words),
+        *(f"in {tag}" for tag in place.tags - hidden),
+        f"tag {nearest.tag}",
+        *(f"word {w}" for w in place.words),
         f"length {min(8, len(text).bit_length())}",
         f"links {min(4, 4 * block.linked // len(text))}",
         f"stops {text[-1] in '.!?:'} {',' in text}",
@@ -211,8 +264,7 @@ def fit(pages: list[str], epochs: int = 20, rate: float = 0.1) -> Field:
         blocks = leaf_blocks(page)
         examples += [([features(b) for b in blocks], [int(b.marked) for b in blocks])] * 5
     for blocks in map(leaf_blocks, pages):
-        tags = [{tag for tag, _ in b.ancestors} for b in blocks]
-        labels = [int(bool(t & _MAIN) and not t & _ASIDE) for t in tags]
+        labels = [int(bool(b.place.tags & _MAIN) and not b.place.tags & _ASIDE) for b in blocks]
         if any(labels):
             examples += [([features(b, hidden) for b in blocks], labels) for hidden in (frozenset(), frozenset(_MAIN))]
     model = Field()
@@ -223,9 +275,16 @@ def fit(pages: list[str], epochs: int = 20, rate: float = 0.1) -> Field:
 
 
 def train(pages: DataFrame, max_pages: int = FIT_PAGES) -> Field:
-    """Fit on at most ``max_pages`` pages (``html``), those that hash lowest."""
-    sample = pages.filter("html IS NOT NULL").select("html").orderBy(F.xxhash64("html")).limit(max_pages)
-    return fit([r.html for r in sample.collect()])
+    """Fit on at most ``max_pages`` different pages (``html``), those that hash lowest.
+
+    The hashes are chosen first, so only these pages reach the driver.
+    """
+    hashed = pages.filter("html IS NOT NULL").select(F.xxhash64("html").alias("hash"), "html")
+    lowest = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(max_pages).collect()]
+    if not lowest:
+        return fit([])
+    sample = hashed.filter(F.col("hash") <= lowest[-1]).groupBy("hash").agg(F.any_value("html").alias("html"))
+    return fit([r.html for r in sorted(sample.collect())])
 
 
 def main_text(page: str, model: Field) -> str:

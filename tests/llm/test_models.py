@@ -114,4 +114,10 @@ def test_main_text_of_pages(spark):
 )
 def test_options_and_templates_hide_only_their_own_text(start, end):
     blocks = page_text.leaf_blocks(f"<body>{start}<article><p>Main <svg><g><text>x</text></g></svg>text.</p></article>{end}<p>End")
-    assert [(b.text, [tag for tag, _ in b.ancestors][-1]) for b in blocks] == [("Main text.", "p"), ("End", "p")]
+    assert [(b.text, b.place.tag) for b in blocks] == [("Main text.", "p"), ("End", "p")]
+
+
+def test_vectors_of_extreme_length_get_exact_scores(spark):
+    rows = [(0, [3e200, 4e200]), (1, [3e-200, 4e-200]), (2, [4.0, 3.0]), (3, [0.0, 0.0]), (4, [float("inf"), 1.0])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
+    assert [(r.rank, r.vec_id, pytest.approx(r.score)) for r in found] == [(1, 1, 1.0), (2, 2, 0.96)]
