@@ -6,7 +6,7 @@ hexadecimal digits.
 
 A battery of randomness tests then judges the other long runs of letters, digits
 and ``+/_-`` (``random``).  The characters in use tell the encoding: base32,
-upper-case hexadecimal, base36, or base64.  If a run is random,
+upper-case hexadecimal, base36 in either case, or base64.  If a run is random,
 
 * its characters use the encoding's alphabet evenly (chi-squared), and digits as
   often as other characters,
@@ -25,6 +25,8 @@ Positions count code points, and ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,16 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 LONG_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 MASK = "[secret]"
+CHUNK = 128
 
 _DIGITS, _CAPITALS, _SMALL = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where value is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, pattern: str, value_group: int = 0) -> Column:
     """array<start, stop, found, value> of the leftmost matches that don't overlap, null without any."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -52,8 +60,17 @@ def _matches(text: Column, pattern: str, value_group: int = 0) -> Column:
         span = F.struct(start.alias("start"), stop.alias("stop"), part["found"].alias("found"), part["value"].alias("value"))
         return F.struct(stop.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda x: x["spans"])
-    return F.when(text.rlike(pattern), spans)
+    def chunk_step(so_far: Column, chunk: Column) -> Column:
+        done = F.aggregate(chunk, F.struct(so_far["at"].alias("at"), none.alias("spans")), step)
+        return _bound(done, lambda x: F.struct(x["at"].alias("at"), F.concat(so_far["chunks"], F.array(x["spans"])).alias("chunks")))
+
+    def positions(all_parts: Column) -> Column:
+        # appending copies an array, so long lists are put together from short ones
+        chunks = F.transform(F.sequence(F.lit(0), F.size(all_parts) - 1, F.lit(CHUNK)), lambda at: F.slice(all_parts, at + 1, F.lit(CHUNK)))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,stop:int,found:string,value:string>>>").alias("chunks"))
+        return F.aggregate(chunks, start, chunk_step, lambda x: F.flatten(x["chunks"]))
+
+    return F.when(text.rlike(pattern), _bound(parts, positions))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -69,6 +86,7 @@ def _alphabet(run: Column) -> Column:
     return (
         F.when(run.rlike("^[A-F0-9]+$"), _DIGITS + "ABCDEF")
         .when(run.rlike("^[A-Z2-7]+$"), _CAPITALS + "234567")
+        .when(run.rlike("^[A-Z0-9]+$"), _DIGITS + _CAPITALS)
         .when(run.rlike("^[a-z0-9]+$"), _DIGITS + _SMALL)
         .otherwise(_CAPITALS + _SMALL + _DIGITS + "+/")
     )
@@ -106,39 +124,54 @@ def chance_random(run: Column) -> Column:
     return F.transform(F.array(F.struct(codes.alias("codes"), F.length(alphabet).cast("double").alias("size"), *digits)), tests)[0]
 
 
-def _random_runs(runs: Column, known: Column, fdr: float) -> Column:
+def _random_runs(runs: Column, assigned: Column, fdr: float) -> Column:
     """Of the long runs outside known spans, those that pass as random."""
-    free = F.filter(runs, lambda r: ~F.exists(known, lambda k: (k["start"] < r["stop"]) & (r["start"] < k["stop"])))
+
+    def is_known(run: Column) -> Column:
+        # keys and hexadecimal numbers lie inside one run, so the run itself tells
+        in_value = F.exists(assigned, lambda a: (a["start"] < run["stop"]) & (run["start"] < a["stop"]))
+        return run["found"].rlike(f"{HEX}|{ACCESS}") | F.coalesce(in_value, F.lit(False))
+
     judged = F.transform(
-        free, lambda r: F.struct(r["start"].alias("start"), r["stop"].alias("stop"), (chance_random(r["found"]) * F.length(r["found"]) / 32).alias("chance"))
+        F.filter(runs, lambda r: ~is_known(r)),
+        lambda r: F.struct(r["start"].alias("start"), r["stop"].alias("stop"), (chance_random(r["found"]) * F.length(r["found"]) / 32).alias("chance")),
     )
 
     def random_ones(all_runs: Column) -> Column:
         chances = F.array_sort(F.transform(all_runs, lambda r: r["chance"]))
-        proven = F.filter(chances, lambda p, i: p <= (i + 1) * fdr / F.size(chances))
-        return F.filter(all_runs, lambda r: r["chance"] > F.coalesce(F.array_max(proven), F.lit(-1.0)))
+        proven = _bound(chances, lambda c: F.array_max(F.filter(c, lambda p, i: p <= (i + 1) * fdr / F.size(c))))
+        return _bound(F.coalesce(proven, F.lit(-1.0)), lambda limit: F.filter(all_runs, lambda r: r["chance"] > limit))
 
-    return F.flatten(F.transform(F.array(judged), random_ones))
+    return _bound(judged, random_ones)
 
 
-def find_secrets(docs: DataFrame, fdr: float = 0.05) -> DataFrame:
-    """``docs`` with one more column, spans: array<start, kind, stop> in order.
+def secret_spans(text: Column, fdr: float = 0.05) -> Column:
+    """array<start, kind, stop> of the secrets in a text, in order; kind is the position in ``KINDS``.
 
-    kind is the position in ``KINDS``.  A null text has no spans.  A column of ``docs``
-    that is itself called spans is replaced.
+    A null text has none.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.coalesce(text.cast("string"), F.lit(""))
     none = F.array().cast("array<struct<start:int,kind:int,stop:int>>")
 
     def spans(matches: Column, kind: str) -> Column:
         rank = F.lit(KINDS.index(kind)).alias("kind")
         return F.coalesce(F.transform(matches, lambda m: F.struct(m["start"].alias("start"), rank, m["stop"].alias("stop"))), none)
 
+    def all_spans(found: Column) -> Column:
+        known = F.concat(spans(found["assigned"], "assign"), spans(_matches(text, ACCESS), "access"), spans(_matches(text, HEX), "hex"))
+        others = F.when(F.size(found["runs"]) > 0, spans(_random_runs(found["runs"], found["assigned"], fdr), "random")).otherwise(none)
+        return F.array_sort(F.concat(known, others))
+
     assigned = F.filter(_matches(text, ASSIGN, 2), lambda m: F.length(m["value"]) >= 12)
-    known = F.concat(spans(assigned, "assign"), spans(_matches(text, ACCESS), "access"), spans(_matches(text, HEX), "hex"))
-    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "spans"], known.alias("_known"), _matches(text, LONG_RUN).alias("_runs"))
-    others = F.when(F.size("_runs") > 0, spans(_random_runs(F.col("_runs"), F.col("_known"), fdr), "random")).otherwise(none)
-    return rows.withColumn("spans", F.array_sort(F.concat("_known", others))).drop("_known", "_runs")
+    return _bound(F.struct(assigned.alias("assigned"), _matches(text, LONG_RUN).alias("runs")), all_spans)
+
+
+def find_secrets(docs: DataFrame, fdr: float = 0.05) -> DataFrame:
+    """``docs`` with one more column, spans, as ``secret_spans`` gives them.
+
+    A column of ``docs`` that is itself called spans is replaced.
+    """
+    return docs.withColumn("spans", secret_spans(F.col("text"), fdr))
 
 
 def mask_secrets(docs: DataFrame, fdr: float = 0.05) -> DataFrame:
@@ -150,10 +183,12 @@ def mask_secrets(docs: DataFrame, fdr: float = 0.05) -> DataFrame:
         added = F.when(span["start"] >= so_far["at"], F.concat(so_far["out"], before, F.lit(MASK))).otherwise(so_far["out"])
         return F.struct(F.greatest(so_far["at"], span["stop"]).alias("at"), added.alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("spans", start, step, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
-    found = find_secrets(docs.withColumnRenamed("spans", "_spans"), fdr)
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text)).drop("spans").withColumnRenamed("_spans", "spans")
+    def masked(spans: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+        whole = F.aggregate(spans, start, step, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
+        return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+    return docs.withColumn("text", _bound(secret_spans(text, fdr), masked))
 
 
 def spans_text(spans: Column) -> Column:
