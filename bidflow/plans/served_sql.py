@@ -103,3 +103,26 @@ pairs AS (
 SELECT advertiser_id, rival_id, pages, shared, shared / pages AS overlap, above / shared AS rival_above
 FROM pairs JOIN pages USING (advertiser_id)
 """
+
+ARM_EXPERIMENT_READOUT = f"""
+WITH {BILLING_CTES},
+searches AS (
+  SELECT i.policy, q.market, i.qid, coalesce(sum(c.charge), 0) AS income
+  FROM imps i JOIN valid_q q USING (qid) LEFT JOIN charged c USING (impression_id)
+  GROUP BY i.policy, q.market, i.qid),
+arms AS (SELECT policy, count(*) AS n, CAST(sum(income) AS DOUBLE) / count(*) AS mean FROM searches GROUP BY policy),
+cells AS (SELECT policy, market, count(*) AS n, CAST(sum(income) AS DOUBLE) AS income FROM searches GROUP BY policy, market),
+errors AS (
+  SELECT a.policy AS arm_a, b.policy AS arm_b, a.n AS searches_a, b.n AS searches_b, a.mean AS mean_a, b.mean AS mean_b,
+         (coalesce(cb.income, 0) - b.mean * coalesce(cb.n, 0)) / b.n - (coalesce(ca.income, 0) - a.mean * coalesce(ca.n, 0)) / a.n AS e
+  FROM arms a JOIN arms b ON a.policy < b.policy
+  CROSS JOIN (SELECT DISTINCT market FROM cells) m
+  LEFT JOIN cells ca ON ca.policy = a.policy AND ca.market = m.market
+  LEFT JOIN cells cb ON cb.policy = b.policy AND cb.market = m.market
+  WHERE ca.n IS NOT NULL OR cb.n IS NOT NULL),
+measured AS (
+  SELECT arm_a, arm_b, searches_a, searches_b, count(*) AS markets, mean_a, mean_b, mean_b - mean_a AS difference,
+         CASE WHEN count(*) > 1 THEN sqrt(count(*) / (count(*) - 1) * sum(e * e)) END AS std_error
+  FROM errors GROUP BY ALL)
+SELECT *, difference - 1.96 * std_error AS low, difference + 1.96 * std_error AS high FROM measured
+"""
