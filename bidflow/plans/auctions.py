@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bidflow.operators import allocation as A
 from bidflow.operators import opening as O
+from bidflow.operators import pacing as PC
 from bidflow.operators import reports as R
 from bidflow.operators import reserves as RP
 from bidflow.operators.rounds import allocate_in_rounds
@@ -57,6 +58,22 @@ def keyword_reserve_prices(spark: SparkSession, data_dir: str, policy: str = "gr
     return RP.keyword_reserve_prices(ctx.kw_side, slots)
 
 
+def pace_budgets(spark: SparkSession, data_dir: str, out_dir: str, policy: str = "greedy_first") -> DataFrame:
+    """Write ``factors``, one per advertiser, and ``markets`` with each market's remaining error."""
+    ctx = AuctionData(spark, data_dir)
+    slots = next(p.num_ads for p in ctx.policies if p.name == policy)
+    sinks.write_parquet(PC.repeated_searches(ctx.eligible), f"{out_dir}/searches")
+    factors, markets = PC.pacing_factors(spark.read.parquet(f"{out_dir}/searches"), ctx.valid_adv, slots)
+    sinks.write_parquet(markets, f"{out_dir}/markets")
+    sinks.write_parquet(factors, f"{out_dir}/factors")
+    return spark.read.parquet(f"{out_dir}/factors")
+
+
+def budget_pacing_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor on each advertiser's bids that makes its budget last while all rivals do the same."""
+    return pace_budgets(spark, data_dir, fresh_dir(spark, "budget_pacing_factors"))
+
+
 # ----------------------------------------------------------------- allocation
 
 
