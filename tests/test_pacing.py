@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -15,8 +16,6 @@ BUDGETS = "advertiser_id long, market long, budget decimal(18,2)"
 
 
 def _factors(spark, searches, budgets, slots):
-    from decimal import Decimal
-
     accounts = spark.createDataFrame([(a, m, Decimal(b)) for a, m, b in budgets], BUDGETS)
     return {r.advertiser_id: r for r in pacing_factors(spark.createDataFrame(searches, SEARCHES), accounts, slots)[0].collect()}
 
@@ -57,8 +56,9 @@ def test_shares_fill_the_slots():
             assert (np.diff(shares[search == s][own]) <= 1e-9).all()
 
 
-def test_whole_log_obeys_the_laws(spark, data_root, tmp_path):
-    folder = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_whole_log_obeys_the_laws(spark, data_root, tmp_path, name):
+    folder = os.path.join(data_root, name)
     ctx = AuctionData(spark, folder)
     got = {r.advertiser_id: r for r in pace_budgets(spark, folder, str(tmp_path / "out")).collect()}
     bids = defaultdict(list)
