@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidflow.llm import exact_dedup, language, line_dedup, near_duplicates, neighbours, packing, page_text, piece_bpe, secret_scan, toxicity, web_archive
@@ -46,9 +46,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold secrets: counts of the known forms, and all spans."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
     known = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(secret_scan.KINDS[:3])
-    ]
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    counts = [count_of(kind) for kind in secret_scan.KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(known).cast("binary"), 256).alias("base_sha256"), secret_scan.spans_text(F.col("spans")).alias("spans"))
 
 
