@@ -1,6 +1,9 @@
 """Tables that grow with the input are neither broadcast nor gathered in one task."""
 
+import datetime as dt
+
 from bidflow.operators import demand as D
+from bidflow.operators import sketches as SK
 
 
 def plan_of(df):
@@ -13,3 +16,11 @@ def test_shortened_words_are_not_broadcast(spark):
     near = D.near_missed_keywords(tokens, keywords)
     assert "Broadcast" not in plan_of(near)
     assert sorted((r["token"], r["keyword"]) for r in near.collect()) == [("hoes", "shoes"), ("shoe", "shoes")]
+
+
+def test_daily_sketches_are_built_day_by_day(spark):
+    day = dt.datetime(2024, 5, 1, 12)
+    rows = [(m, day + dt.timedelta(days=d), f"text {i % 3}") for m in (1, 2) for d in range(20) for i in range(6)]
+    daily = SK.approx_daily_distinct_queries(spark.createDataFrame(rows, "market long, ts timestamp, query string"))
+    assert "rangepartitioning(market" in plan_of(daily)
+    assert [(r["est_distinct"], r["searches"]) for r in daily.collect()] == [(3.0, 6)] * 40
