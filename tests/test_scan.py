@@ -32,3 +32,13 @@ def test_blocked_equals_window(rows, agg, include_current, width):
         plain = plain.withColumn("r", F.coalesce("r", F.lit(0)))
     got = blocked_running(rows, ["k"], F.floor(F.col("t") / width), [F.col("t"), F.col("i")], F.col("v"), agg, "r", include_current)
     assert sorted(map(tuple, got.select("i", "r").collect())) == sorted(map(tuple, plain.select("i", "r").collect()))
+
+
+def test_a_join_on_the_key_does_not_gather_its_blocks(spark, rows):
+    """Rows that a join has put together by key are dealt by block before they are sorted."""
+    names = spark.range(40).select(F.col("id").alias("k"), F.lit("x").alias("name"))
+    joined = rows.join(names.hint("merge"), "k")
+    d = blocked_running(joined, ["k"], F.floor(F.col("t") / 37), [F.col("t"), F.col("i")], F.col("v"), "sum", "r")
+    plan = d._jdf.queryExecution().executedPlan().toString().splitlines()
+    window = next(i for i, line in enumerate(plan) if "Window" in line and "_in_blk" in line)
+    assert "_blk" in next(line for line in plan[window:] if "Exchange" in line)
