@@ -65,8 +65,12 @@ class BillingBatch:
         return rows.join(seen.filter(F.col("batch_id") < batch_id), ["hour", "impression_id"], "left_anti")
 
     def remember(self, imps: DataFrame, batch_id: int) -> None:
-        """Store the ids that a batch billed; a replayed batch replaces only its own folders."""
+        """Store the ids that a batch billed; a replayed batch replaces only its own folders.
+
+        Ids are dealt by hour, so that an hour's folder gets one file or few, not one from every task.
+        """
         ids = imps.select("impression_id", "hour", F.lit(batch_id).cast("long").alias("batch_id"))
+        ids = ids.repartitionByRange("hour", "impression_id")
         ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(self.seen)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from bidflow.operators import demand as D
 from bidflow.operators import sketches as SK
+from bidflow.streaming import billing as SB
 
 
 def plan_of(df):
@@ -24,3 +25,13 @@ def test_daily_sketches_are_built_day_by_day(spark):
     daily = SK.approx_daily_distinct_queries(spark.createDataFrame(rows, "market long, ts timestamp, query string"))
     assert "rangepartitioning(market" in plan_of(daily)
     assert [(r["est_distinct"], r["searches"]) for r in daily.collect()] == [(3.0, 6)] * 40
+
+
+def test_billed_ids_of_an_hour_share_a_file(spark, tmp_path):
+    ids = spark.range(0, 4800, numPartitions=8).selectExpr("id AS impression_id", "id % 48 AS hour")
+    advertisers = spark.createDataFrame([], "advertiser_id long, ctc decimal(5,4), budget decimal(18,2)")
+    handler = SB.BillingBatch(spark, advertisers, str(tmp_path))
+    handler.remember(ids, 0)
+    files = list((tmp_path / "state" / "seen").rglob("*.parquet"))
+    assert len(files) < 48 + 8
+    assert spark.read.parquet(f"{tmp_path}/state/seen").count() == 4800
