@@ -1,10 +1,16 @@
-"""What jobs shuffle and store: searches travel once, as text."""
+"""What jobs shuffle and store: searches travel once as text, and reports store no ledger."""
 
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
 
 from bidflow.operators import market_match as MM
 from bidflow.operators import matching as M
+from bidflow.operators import reports as R
 from bidflow.operators import validation as V
+from bidflow.plans import auctions
+from bidflow.plans.context import AuctionData
 
 
 def test_searches_are_dealt_before_they_are_compared(spark):
@@ -26,3 +32,19 @@ def test_searches_are_cut_where_they_are_matched(spark):
     found = M.search_candidates(terms, M.keyword_side(spark.createDataFrame(bids, columns))).collect()
     # the second text has three empty pieces, which count as one term and match no keyword
     assert sorted((r.qid, r.advertiser_id, r.hits, r.query_norm_sq, r.sum_bid) for r in found) == [(0, 7, 1, 1, 1), (1, 7, 3, 14, 2), (4, 7, 3, 14, 2), (4, 9, 3, 14, 1)]
+
+
+@pytest.mark.parametrize("report", ["win_rate_by_advertiser", "second_vs_first_price_savings", "spend_over_time_by_policy"])
+def test_reports_store_no_ledger(spark, data_root, report):
+    def stored():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("bidflow/*"))
+
+    before = stored()
+    assert getattr(auctions, report)(spark, f"{data_root}/sf0.001").count()
+    assert stored() == before
+
+
+def test_days_of_the_ledger_are_those_of_its_searches(spark, data_root):
+    ctx = AuctionData(spark, f"{data_root}/sf0.001")
+    want = R.advertiser_daily_pacing(ctx.full_ledger, ctx.valid_q).collect()
+    assert want and sorted(R.advertiser_daily_pacing(ctx.ledger_stream, ctx.valid_q).collect()) == sorted(want)
