@@ -28,6 +28,8 @@ from bidflow.session import fresh_dir, ship_code
 
 #: Chunks of text whose ids a Python worker remembers.
 REMEMBERED = 300_000
+#: New chunks encoded as one text.
+JOINED = 500
 #: Pieces ranked together, on average; with their ids, which take a few kilobytes, fewer.
 SHARE_ROWS, SHARE_ROWS_WITH_IDS = 50_000, 3_000
 
@@ -37,37 +39,47 @@ class ChunkEncoder:
 
     The byte-level vocabulary never joins text across a space that stands before
     other text, so a text is encoded in chunks that start there.  The ids of frequent
-    chunks are remembered.
+    chunks are remembered.  New ones are encoded end to end, many at a time, and their
+    ids cut where a token starts with a space.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.encode_batch = Tokenizer.from_file(path).encode_batch
+        tokenizer = Tokenizer.from_file(path)
+        self.encode_batch = tokenizer.encode_batch_fast  # without the places of tokens in the text
+        vocabulary = tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
         self.known: dict[str, bytes] = {}  # by the chunk without its space
 
-    def _ids(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.encode_batch(chunks, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.encode_batch(texts, add_special_tokens=False)]
+
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word with a space before it; words neither are empty nor start with white space."""
+        for lo in range(0, len(words), JOINED):
+            (ids,) = self._ids([" " + " ".join(words[lo : lo + JOINED])])
+            starts = (4 * np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")])).tolist()
+            yield from (ids[i:j] for i, j in zip(starts, [*starts[1:], len(ids)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [x.split(" ") for x in texts]
-        found = [list(map(self.known.get, words[1:])) for words in cut]
-        new = list({w for words, ids in zip(cut, found) if None in ids for w, x in zip(words[1:], ids) if x is None})
+        starts = self._ids([words.pop(0) for words in cut])
+        new = set().union(*cut).difference(self.known)
         # a space before white space or the end belongs to the chunk before it
         joined = {w for w in new if not w or w[0].isspace()}
-        new = [w for w in new if w not in joined]
-        ids = dict(zip(new, self._ids([" " + w for w in new])))
-        starts = self._ids([words[0] for words in cut])
+        new = list(new - joined)
+        self.known.update(zip(new, self._word_ids(new), strict=True))
         out = []
-        for text, words, start, got in zip(texts, cut, starts, found):
-            if None in got:
-                if joined and not joined.isdisjoint(words[1:]):
-                    out.append(b"".join(self._ids(re.split(r"(?<=\S)(?= \S)", text))))
-                    continue
-                got = [ids[w] if x is None else x for w, x in zip(words[1:], got)]
-            out.append(start + b"".join(got))
-        if len(self.known) + len(ids) <= REMEMBERED:
-            self.known |= ids
+        for text, words, start in zip(texts, cut, starts):
+            if joined and not joined.isdisjoint(words):
+                out.append(b"".join(self._ids(re.split(r"(?<=\S)(?= \S)", text))))
+            else:
+                out.append(start + b"".join(map(self.known.__getitem__, words)))
+        if len(self.known) > REMEMBERED:
+            for w in new:
+                del self.known[w]
         return out
 
 
