@@ -48,3 +48,15 @@ def test_days_of_the_ledger_are_those_of_its_searches(spark, data_root):
     ctx = AuctionData(spark, f"{data_root}/sf0.001")
     want = R.advertiser_daily_pacing(ctx.full_ledger, ctx.valid_q).collect()
     assert want and sorted(R.advertiser_daily_pacing(ctx.ledger_stream, ctx.valid_q).collect()) == sorted(want)
+
+
+def test_lines_are_written_after_the_shuffle(spark, data_root):
+    lines = auctions.export_policy_files(spark, f"{data_root}/sf0.001")
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    # the plan lists the last step first
+    assert "concat" in plan[: plan.index("Exchange")] and "concat" not in plan[plan.index("Exchange") :].split("Initial Plan")[0]
+    folder = max(Path(spark.conf.get("spark.checkpoint.dir")).glob("bidflow/export_policy_files-*"), key=lambda p: p.stat().st_mtime)
+    for number in range(1, 7):
+        files = sorted((folder / "export" / f"output_no={number}").glob("part-*.txt"))
+        want = [r.line for r in lines.filter(f"output_no = {number}").orderBy("line_no").collect()]
+        assert want and "".join(f.read_text() for f in files).splitlines() == want
